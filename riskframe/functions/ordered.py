@@ -83,3 +83,42 @@ def trailing_row_means(positioned: DataFrame, key: str, pos: str, value: str,
     w = Window.partitionBy(key, "_blk").orderBy(pos)
     means = {f"{prefix}{s}": F.avg(value).over(w.rowsBetween(-(s - 1), 0)) for s in sizes}
     return both.withColumns(means).where(~F.col("_halo")).drop("_blk", "_halo")
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence, bucket,
+                   sums: dict[str, str] | None = None, position: str | None = "_pos") -> DataFrame:
+    """Running sums in ``order`` within each group of ``keys``, the current row included.
+
+    ``bucket`` is a coarse, monotone non-decreasing function of the order (a hash prefix, a day,
+    a score band). Rows are totalled per (group, bucket); the small bucket table is prefix-summed
+    and joined back, and only the rows of one bucket share a window task. ``sums`` maps output
+    name -> numeric column; ``position`` names a 1-based row position (omit with None).
+    """
+    keys = list(keys)
+    sums = dict(sums or {})
+    b = df.withColumn("_bk", bucket)
+    agg = [F.count(F.lit(1)).alias("_bn")] + [F.sum(c).alias(f"_bs_{n}") for n, c in sums.items()]
+    totals = b.groupBy(*keys, "_bk").agg(*agg)
+    w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_bk")
+    prior = w.rowsBetween(Window.unboundedPreceding, -1)
+    offs = {"_bo_n": F.coalesce(F.sum("_bn").over(prior), F.lit(0))}
+    offs.update({f"_bo_{n}": F.coalesce(F.sum(f"_bs_{n}").over(prior), F.lit(0)) for n in sums})
+    totals = totals.withColumns(offs).drop("_bn", *[f"_bs_{n}" for n in sums])
+    j = b.join(totals, [*keys, "_bk"], "inner")
+    within = Window.partitionBy(*keys, "_bk").orderBy(*order)
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    cols = {}
+    if position:
+        cols[position] = F.col("_bo_n") + F.row_number().over(within)
+    cols.update({n: F.col(f"_bo_{n}") + F.sum(c).over(upto) for n, c in sums.items()})
+    return j.withColumns(cols).drop("_bk", "_bo_n", *[f"_bo_{n}" for n in sums])
+
+
+def hash_bucket(h, bits: int = 16):
+    """Leading ``bits`` of a 32-bit hash column: a balanced bucket for hash-ordered positions."""
+    return F.shiftright(h, 32 - bits)
+
+
+def score_bucket_desc(score, resolution: int = 1 << 16):
+    """Bucket that grows as the score falls, for descending score order."""
+    return -F.floor(F.col(score) * resolution) if isinstance(score, str) else -F.floor(score * resolution)
