@@ -70,3 +70,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used at stage boundaries of long jobs: it cuts the lineage (a lost executor re-reads the
+    checkpoint instead of recomputing every upstream shuffle) and keeps query plans small.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
