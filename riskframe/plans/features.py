@@ -180,3 +180,22 @@ SELECT rank, claim_id, r.provider_id, claim_amount, claim_amount_zscore,
        CAST(coalesce(cnt, 0) AS BIGINT) AS prov_claim_count, coalesce(mu, 0) AS prov_mean_amount,
        coalesce((mu - m) / greatest(m, 1), 0) AS prov_amount_vs_global
 FROM r LEFT JOIN p USING (provider_id) WHERE rank <= 100"""
+
+
+APPROX_ACCURACY = 10000
+
+
+def approx_provider_amount_quantiles(spark: SparkSession, data_dir: str,
+                                     accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """Median and 95th percentile of billed amount per provider from mergeable quantile sketches
+    (rank error about claims / accuracy); each value is an actual amount of the provider."""
+    c = load_current_claims(spark, data_dir).where(F.col("provider_id").isNotNull())
+    q = F.percentile_approx("claim_amount", [0.5, 0.95], accuracy)
+    return c.groupBy("provider_id").agg(F.count(F.lit(1)).alias("claims"), q.alias("_q")).select(
+        "provider_id", "claims", F.col("_q")[0].alias("approx_median"), F.col("_q")[1].alias("approx_q95"))
+
+
+def approx_provider_distinct_patients(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Distinct patients per provider from HyperLogLog++ sketches (relative error ``rsd``)."""
+    c = load_current_claims(spark, data_dir).where(F.col("provider_id").isNotNull())
+    return c.groupBy("provider_id").agg(F.approx_count_distinct("patient_id", rsd).alias("approx_patients"))
