@@ -259,3 +259,40 @@ p AS (SELECT provider_id, count(*) AS scored_claims, avg(score) AS mean_score,
 SELECT provider_id, scored_claims, mean_score, flagged_claims, flagged_claims / scored_claims AS flagged_share,
        critical_claims, CAST(row_number() OVER (ORDER BY mean_score DESC, provider_id) AS INTEGER) AS rank
 FROM p"""
+
+
+def _markdown_table(rows: list, columns: list[str]) -> str:
+    def fmt(v):
+        return "" if v is None else (f"{v:.4f}" if isinstance(v, float) else str(v))
+    head = "| " + " | ".join(columns) + " |\n|" + "---|" * len(columns) + "\n"
+    return head + "".join("| " + " | ".join(fmt(r[c]) for c in columns) + " |\n" for r in rows)
+
+
+def evaluation_report(spark: SparkSession, data_dir: str, model: str = "stack",
+                      output_dir: str | None = None, threshold: float = 0.5) -> DataFrame:
+    """Metrics, per-class report and threshold sweep of one model, written as two CSV tables and a
+    Markdown report under ``output_dir`` (replacing earlier outputs); returns the metrics row."""
+    from riskframe.session import scratch_path
+    out = output_dir or scratch_path(spark, "evaluation_report", model)
+    scored = scored_with_labels(spark, data_dir).where(F.col("model_name") == model).cache()
+    m = metrics.classification_metrics(scored, ["model_name"], threshold)
+    rep = metrics.classification_report(scored, ["model_name"], threshold)
+    thr = metrics.threshold_analysis(scored, ["model_name"])
+    m.write.mode("overwrite").option("header", True).csv(f"{out}/metrics.csv")
+    thr.write.mode("overwrite").option("header", True).csv(f"{out}/threshold_analysis.csv")
+    m_rows, r_rows, t_rows = m.collect(), rep.collect(), thr.orderBy("threshold").collect()
+    text = f"# Evaluation report: {model}\n\n## Metrics\n\n"
+    text += _markdown_table(m_rows, [c for c in m.columns if c != "model_name"])
+    text += "\n## Classification report\n\n" + _markdown_table(r_rows, ["label", "precision", "recall", "f1_score", "support"])
+    text += "\n## Threshold analysis\n\n" + _markdown_table(t_rows, [c for c in thr.columns if c != "model_name"])
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/evaluation_report.md")
+    scored.unpersist()
+    return spark.read.option("header", True).schema(m.schema).csv(f"{out}/metrics.csv")
+
+
+EVALUATION_REPORT_SQL = "SELECT * FROM (" + CLASSIFICATION_METRICS_SQL + ") WHERE model_name = 'stack'"
+
+
+def fold_metrics_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample std of the fold ROC / PR areas and F1 per model."""
+    return fold_summary(fold_metrics(spark, data_dir))

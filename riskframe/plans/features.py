@@ -199,3 +199,9 @@ def approx_provider_distinct_patients(spark: SparkSession, data_dir: str, rsd: f
     """Distinct patients per provider from HyperLogLog++ sketches (relative error ``rsd``)."""
     c = load_current_claims(spark, data_dir).where(F.col("provider_id").isNotNull())
     return c.groupBy("provider_id").agg(F.approx_count_distinct("patient_id", rsd).alias("approx_patients"))
+
+
+def conflicting_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """claim_ids left out of the current claims because records of their top version disagree."""
+    from riskframe.sources.tables import conflicting_claims as conflicts, read_claims
+    return conflicts(read_claims(spark, data_dir))

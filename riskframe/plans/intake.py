@@ -127,3 +127,8 @@ SELECT provider_id, prov_claim_count, prov_mean_amount, prov_std_amount, prov_me
        prov_std_amount / CASE WHEN prov_mean_amount = 0 THEN 1 ELSE prov_mean_amount END AS prov_cv_amount,
        (prov_mean_amount - g) / greatest(g, 1) AS prov_amount_vs_global, prov_approval_rate
 FROM p, g"""
+
+
+def intake_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused distinct inbound lines with every raw field and the reason."""
+    return intake.rejects(intake.read_intake(spark, data_dir))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,9 +75,55 @@ def conflicting_claims(history: DataFrame) -> DataFrame:
             .select("claim_id", F.col("_hi.v").alias("claim_version")))
 
 
+# Bumped whenever the current-claims rule changes, so older materialized copies are not reused.
+CURRENT_FORMAT = 1
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _source_version(spark: SparkSession, path: str) -> str:
+    """Size and latest modification time of a file or folder, identifying its content version."""
+    fs, p = _hadoop_fs(spark, path)
+    summary = fs.getContentSummary(p)
+    newest = 0
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        newest = max(newest, it.next().getModificationTime())
+    return f"{summary.getLength()}:{summary.getFileCount()}:{newest}"
+
+
+def current_claims_table(spark: SparkSession, data_dir: str) -> str:
+    """Path of the written current-claims table of a data folder, writing it when absent.
+
+    The table is keyed by the claims source's size and modification time, written to a unique
+    temporary folder and moved into place with one rename, so readers never see a partial copy
+    and a changed source gets a new table.
+    """
+    from riskframe.session import scratch_path
+    src = table_path(data_dir, "claims")
+    key = hashlib.sha1(f"{CURRENT_FORMAT}|{src}|{_source_version(spark, src)}".encode()).hexdigest()[:20]
+    final = scratch_path(spark, "current_claims", key)
+    fs, fp = _hadoop_fs(spark, final)
+    if not fs.exists(fp):
+        tmp = f"{final}.tmp-{uuid.uuid4().hex}"
+        current_claims(read_claims(spark, data_dir)).write.parquet(tmp)
+        _, tp = _hadoop_fs(spark, tmp)
+        if not fs.rename(tp, fp) and not fs.exists(fp):
+            raise RuntimeError(f"could not publish {final}")
+    return final
+
+
 def load_current_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current claims of a data folder: the input of every claim-level job."""
-    return current_claims(read_claims(spark, data_dir))
+    """Current claims of a data folder: the input of every claim-level job.
+
+    Read from the written current-claims table, so the reduction runs once per version of the
+    source and jobs scan only the columns they use.
+    """
+    return spark.read.parquet(current_claims_table(spark, data_dir))
 
 
 def labelled(claims: DataFrame) -> DataFrame:
@@ -136,3 +185,29 @@ labels AS (
   FROM model_scores s JOIN labels l USING (claim_id)
   WHERE s.score IS NOT NULL
 )"""
+
+
+def claims_schema():
+    """The claim history layout as an explicit schema, for sources without one (CSV)."""
+    from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+                                   TimestampNTZType)
+    kinds = {"claim_version": IntegerType(), "batch_id": LongType(), "is_fraud": IntegerType(),
+             **{c: TimestampNTZType() for c in DATE_COLUMNS}, **{c: DoubleType() for c in MONEY_COLUMNS},
+             **{c: LongType() for c in COUNT_COLUMNS}}
+    return StructType([StructField(c, kinds.get(c, StringType())) for c in CLAIM_COLUMNS])
+
+
+def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Claim history from CSV files with a header, typed by the explicit claims schema.
+
+    Dates are parsed, never left as text; a value that does not parse becomes null.
+    """
+    text = spark.read.csv(path, header=True, schema=", ".join(f"{c} string" for c in CLAIM_COLUMNS))
+    typed = {}
+    for f in claims_schema().fields:
+        if f.name in DATE_COLUMNS:
+            typed[f.name] = F.coalesce(F.try_to_timestamp(F.col(f.name), F.lit("yyyy-MM-dd HH:mm:ss")),
+                                       F.try_to_timestamp(F.col(f.name), F.lit("yyyy-MM-dd"))).cast("timestamp_ntz")
+        elif f.dataType.simpleString() != "string":
+            typed[f.name] = F.col(f.name).try_cast(f.dataType)
+    return text.withColumns(typed).select(*CLAIM_COLUMNS)

@@ -18,8 +18,12 @@ from riskframe.session import scratch_path
 from riskframe.sources.tables import read_table
 
 
+# Bumped whenever a changelog layout changes, so a restarted job never reads an older layout.
+LOG_FORMAT = 1
+
+
 def stream_folder(spark: SparkSession, job: str, data_dir: str) -> str:
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{LOG_FORMAT}|{os.path.abspath(data_dir)}".encode()).hexdigest()[:16]
     return scratch_path(spark, "streams", job, key)
 
 
@@ -199,3 +203,15 @@ def stream_score_claims(spark: SparkSession, data_dir: str, folder: str | None =
     run_to_end(table_stream(spark, data_dir, "claim_intake"), sink, f"{folder}/checkpoint", mode="append")
     log = read_log(spark, f"{folder}/log", out_schema)
     return latest_by_key(log, ["batch_id", "line_no"]).select(*OUTPUT_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the final daily-count view over the whole claims table.
+STREAM_PROVIDER_DAILY_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM claims WHERE provider_id IS NOT NULL),
+k AS (SELECT *, coalesce(claim_date IS NOT NULL AND submission_date IS NOT NULL
+                         AND submission_date <= claim_date + INTERVAL 30 DAY, false) AS ok FROM d),
+days AS (SELECT provider_id, CAST(claim_date AS DATE) AS claim_day, count(*) AS claims, sum(claim_amount) AS amount
+         FROM k WHERE ok GROUP BY ALL),
+late AS (SELECT provider_id, count(*) AS late_rows FROM k WHERE NOT ok GROUP BY ALL)
+SELECT provider_id, claim_day, claims, amount, CAST(coalesce(late_rows, 0) AS BIGINT) AS late_rows
+FROM days LEFT JOIN late USING (provider_id)"""
