@@ -63,7 +63,8 @@ def write_predictions(df: DataFrame, path: str) -> None:
     if path.rstrip("/").endswith(".parquet"):
         df.write.mode("overwrite").parquet(path)
     else:
-        df.write.mode("overwrite").option("header", True).csv(path)
+        (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def run_scoring(spark: SparkSession, data_dir: str, output_path: str, model_dir: str,

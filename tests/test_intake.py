@@ -56,7 +56,8 @@ def test_claims_csv_round_trip(spark, small, tmp_path):
     from riskframe.sources import tables
     src = spark.read.parquet(tables.table_path(small, "claims"))
     out = str(tmp_path / "claims_csv")
-    src.write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(out)
+    (src.write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out))
     back = tables.read_claims_csv(spark, out)
     assert back.schema == tables.claims_schema() or [f.dataType for f in back.schema] == [f.dataType for f in tables.claims_schema()]
     assert back.count() == src.count()
