@@ -101,3 +101,19 @@ def test_one_hot_and_encoder_roundtrip(spark, small, tmp_path):
     oh = pp.one_hot_encode(spark, small)
     assert oh.count() == c.count()
     assert oh.where(F.col("claim_type_Institutional").isNull()).count() == 0 if "claim_type_Institutional" in oh.columns else True
+
+
+def test_out_of_fold_target_encoding_ignores_own_label(spark):
+    rows = [(f"c{i}", "A" if i < 6 else "B", i % 3, 1 if i in (0, 7) else 0) for i in range(10)]
+    df = spark.createDataFrame(rows, "claim_id string, provider_id string, _te_fold int, is_fraud int")
+    flipped = df.withColumn("is_fraud", F.when(F.col("claim_id") == "c0", 0).otherwise(F.col("is_fraud")))
+    enc = prep.TargetEncoder(["provider_id"])
+    _, a = enc.fit_transform_out_of_fold(df)
+    _, b = enc.fit_transform_out_of_fold(flipped)
+    ea = {r.claim_id: r.provider_id_target_enc for r in a.collect()}
+    eb = {r.claim_id: r.provider_id_target_enc for r in b.collect()}
+    g_a, g_b = 0.2, 0.1
+    # c0's own encoding only moves through the global rate, never through its own label
+    assert (ea["c0"] - 10 * g_a / 14) == pytest.approx(eb["c0"] - 10 * g_b / 14)
+    # rows of fold 0 for provider A other than c0 are c3: its encoding excludes fold 0 as well
+    assert ea["c3"] == pytest.approx((0 + 10 * g_a) / (4 + 10))
