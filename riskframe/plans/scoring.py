@@ -38,12 +38,15 @@ def _as_claims(typed: DataFrame) -> DataFrame:
 
 
 def score_lines(spark: SparkSession, typed: DataFrame, history: DataFrame, bundle: Bundle,
-                model_name: str = "stack", threshold: float = 0.5) -> DataFrame:
-    """Predictions for typed intake lines: one row per (batch_id, line_no)."""
+                model_name: str = "stack", threshold: float = 0.5, history_imputed: bool = False) -> DataFrame:
+    """Predictions for typed intake lines: one row per (batch_id, line_no).
+
+    ``history_imputed`` says ``history`` already went through the bundle's imputer
+    (:meth:`Bundle.prepared_history`)."""
     lines = typed.select("batch_id", "line_no", "claim_id",
                          F.concat_ws("#", F.col("batch_id").cast("string"), F.col("line_no").cast("string")).alias("_key"))
     ctx = history.join(typed.select("claim_id").distinct(), "claim_id", "left_anti")
-    vec = bundle.featurize(_as_claims(typed), ctx)
+    vec = bundle.featurize(_as_claims(typed), ctx, history_imputed=history_imputed)
     scored = bundle.score(vec, model_name).select(F.col("claim_id").alias("_key"), F.col("fraud_probability").alias("_p"))
     out = lines.join(scored, "_key", "inner")
     out = scoring.add_risk_outputs(out.withColumn("_p", F.least(F.greatest("_p", F.lit(0.0)), F.lit(1.0))), "_p", threshold)
@@ -102,7 +105,7 @@ def score_intake_resumable(spark: SparkSession, data_dir: str, output_dir: str |
                                      hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16])
     bundle = Bundle(spark, model_dir or ensure_bundle(spark, data_dir, LIGHT_SETTINGS))
     typed = intake.ingest(intake.read_intake(spark, data_dir))
-    history = load_current_claims(spark, data_dir)
+    history = bundle.prepared_history(load_current_claims(spark, data_dir))
     batches = sorted(r[0] for r in typed.select("batch_id").distinct().collect())
     for b in batches:
         name = f"b{b:012d}"
@@ -112,7 +115,7 @@ def score_intake_resumable(spark: SparkSession, data_dir: str, output_dir: str |
         if not path_exists(spark, final):
             staging = f"{out}/staging/{name}-{uuid.uuid4().hex}"
             score_lines(spark, typed.where(F.col("batch_id") == b), history, bundle, model_name,
-                        threshold).write.parquet(staging)
+                        threshold, history_imputed=True).write.parquet(staging)
             fs, p = _fs(spark, f"{out}/predictions")
             fs.mkdirs(p)
             if not _rename(spark, staging, final):

@@ -184,14 +184,15 @@ def stream_score_claims(spark: SparkSession, data_dir: str, folder: str | None =
 
     folder = folder or stream_folder(spark, "score_claims", data_dir)
     bundle = Bundle(spark, model_dir or ensure_bundle(spark, data_dir, LIGHT_SETTINGS))
-    history = load_current_claims(spark, data_dir)
+    history = bundle.prepared_history(load_current_claims(spark, data_dir))
     out_schema = ("batch_id bigint, line_no bigint, claim_id string, fraud_probability double, "
                   "fraud_prediction int, risk_category string, _epoch long")
 
     def sink(batch: DataFrame, epoch: int) -> None:
         done = read_log(spark, f"{folder}/log", out_schema).where(F.col("_epoch") < epoch).select("batch_id", "line_no")
         fresh = intake.ingest(batch).join(done, ["batch_id", "line_no"], "left_anti")
-        parts = [score_lines(spark, fresh.where(F.col("batch_id") == b), history, bundle, model_name)
+        parts = [score_lines(spark, fresh.where(F.col("batch_id") == b), history, bundle, model_name,
+                             history_imputed=True)
                  for b in sorted(r[0] for r in fresh.select("batch_id").distinct().collect())]
         if parts:
             out = parts[0]

@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -65,6 +66,8 @@ def _norm(v):
             return None
     except (TypeError, ValueError):
         pass
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if hasattr(v, "item"):
         try:
             return v.item()
