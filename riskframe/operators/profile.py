@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.exprs import null_share
 from riskframe.functions.quantiles import exact_quantiles
 from riskframe.sources.tables import NUMERIC_COLUMNS
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.operators import neighbours as nb
 from riskframe.sources.tables import CURRENT_CLAIMS_CTE, NUMERIC_COLUMNS, labelled, load_current_claims

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -63,15 +62,6 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "riskframe", *parts])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path
-
-
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 
