@@ -3,7 +3,7 @@
 Exact search without comparing all pairs:
 
 1. Rows are ranked by ``claim_amount`` (distributed bucketed ranks). Each query's ``k`` nearest
-   among its ``2k`` rank neighbours give an upper bound ``d`` on its true k-th distance.
+   among its ``8k`` rank neighbours give an upper bound ``d`` on its true k-th distance.
 2. Every true neighbour differs from the query by at most ``d`` in amount, so a band join on
    amount bins of width ``w`` (the typical bound) finds all candidates: a query visits the bins
    spanning [a - d, a + d], each data row sits in one bin.
@@ -77,7 +77,7 @@ def exact_neighbours(data: DataFrame, query_ids: DataFrame, k: int = 5,
                      cols: Sequence[str] = tuple(FEATURES)) -> DataFrame:
     """The ``k`` nearest other rows of ``data`` for each query id (ties by neighbour id)."""
     ranked = _ranked(data)
-    near = (_rank_window_pairs(ranked, query_ids, cols, k).where(F.col("q_id") != F.col("d_id"))
+    near = (_rank_window_pairs(ranked, query_ids, cols, 4 * k).where(F.col("q_id") != F.col("d_id"))
             .withColumn("distance", _distance(cols)))
     kth = near.withColumn("_r", F.row_number().over(Window.partitionBy("q_id").orderBy("distance"))) \
         .where(F.col("_r") == k).select("q_id", F.col("distance").alias("_bound"))
