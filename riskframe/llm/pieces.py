@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,7 +20,8 @@ from tokenizers import Tokenizer
 PIECE = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
 WORD_START = re.compile(r"(?<=[!-~])(?= [!-~])")
 BLOCK_CHARS = 1 << 20
-CACHE_PIECES = 350_000
+CACHE_PIECES = 1_100_000
+CACHED_CHARS = 48
 
 
 def read_tokenizer(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -54,38 +55,61 @@ def as_bytes(ids: list[int]) -> bytes:
 class PieceEncoder:
     """Looks pieces up in ``frequent``, then among those met before, then asks the tokenizer.
 
-    ``value`` turns a piece's ids into what is kept: their number, or their bytes. The cache of
-    met pieces starts anew when it is full, so memory is bounded and results do not depend on it.
+    With ``counts`` it gives numbers of ids, otherwise the ids as little-endian 32-bit integers.
+    The cache of met pieces starts anew when it is full and leaves out very long ones, so memory is
+    bounded and results do not depend on it.
     """
 
-    def __init__(self, tokenizer_json: str, value: Callable[[list[int]], object], frequent: dict | None = None):
+    def __init__(self, tokenizer_json: str, counts: bool, frequent: dict | None = None):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.value, self.frequent = value, frequent or {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        added = {n: len(t.content.encode()) for n, t in self.tokenizer.get_added_tokens_decoder().items()}
+        #: Bytes of text that each id stands for; the vocabulary writes one character a byte.
+        self.id_bytes = np.zeros(max([*vocabulary.values(), *added]) + 1, np.int64)
+        self.id_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
+        self.id_bytes[list(added)] = list(added.values())
+        self.counts, self.combine = counts, sum if counts else b"".join
+        self.frequent = frequent or {}
         self.known = dict(self.frequent)
 
-    def encode(self, text: str) -> list:
+    def _ask(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of new pieces. Those that start with white space and end without are encoded as one
+        text, whose ids are dealt out by the bytes they stand for."""
+        apart = [p for p in pieces if not p[0].isspace() or p[0] in "\x1c\x1d\x1e\x1f" or p[-1].isspace()]
+        found = {p: as_bytes(self.tokenizer.encode(p, add_special_tokens=False).ids) for p in apart}
+        joined = [p for p in pieces if p not in found] if apart else pieces
+        if joined:
+            ids = np.asarray(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.cumsum([len(p.encode()) for p in joined])
+            cuts = (np.searchsorted(np.cumsum(self.id_bytes[ids]), ends) * 4 + 4).tolist()
+            data = ids.tobytes()
+            found.update(zip(joined, (data[a:b] for a, b in zip([0, *cuts], cuts))))
+        return found
+
+    def encode(self, text: str):
         pieces = PIECE.findall(text)
         found = list(map(self.known.get, pieces))
-        if None not in found:
-            return found
-        new = list(dict.fromkeys(p for p, f in zip(pieces, found) if f is None))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        values = dict(zip(new, (self.value(e.ids) for e in encoded)))
+        try:
+            return self.combine(found)
+        except TypeError:  # some are None
+            values = self._ask(list({p: None for p, f in zip(pieces, found) if f is None}))
+        if self.counts:
+            values = {p: len(v) // 4 for p, v in values.items()}
         if len(self.known) + len(values) > CACHE_PIECES:
             self.known = dict(self.frequent)
-        if len(self.known) + len(values) <= CACHE_PIECES:
-            self.known.update(values)
-        return [values[p] if f is None else f for p, f in zip(pieces, found)]
+        self.known.update(values if len(max(values, key=len)) <= CACHED_CHARS else
+                          {p: v for p, v in values.items() if len(p) <= CACHED_CHARS})
+        return self.combine([values[p] if f is None else f for p, f in zip(pieces, found)])
 
 
 _kept: dict[tuple, PieceEncoder] = {}
 
 
-def worker_encoder(tokenizer_json: str, value: Callable, frequent: dict | None = None) -> PieceEncoder:
+def worker_encoder(tokenizer_json: str, counts: bool, frequent: dict | None = None) -> PieceEncoder:
     """The encoder of this Python worker, which outlives a task; only the latest one is kept."""
-    key = (hash(tokenizer_json), value.__name__, hash(frozenset((frequent or {}).items())))
+    key = (hash(tokenizer_json), counts, hash(frozenset((frequent or {}).items())))
     if key not in _kept:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _kept.clear()
-        _kept[key] = PieceEncoder(tokenizer_json, value, frequent)
+        _kept[key] = PieceEncoder(tokenizer_json, counts, frequent)
     return _kept[key]

@@ -34,8 +34,8 @@ def frequent_lengths(documents: DataFrame, tokenizer_json: str, text_column: str
                 if len(seen) > 20 * entries:
                     seen = Counter(dict(seen.most_common(10 * entries)))
         top = [p for p, _ in seen.most_common(entries)]
-        encoder = PieceEncoder(tokenizer_json, len)
-        yield pd.DataFrame({"piece": top, "n": [encoder.encode(p)[0] for p in top]})
+        encoder = PieceEncoder(tokenizer_json, counts=True)
+        yield pd.DataFrame({"piece": top, "n": [encoder.encode(p) for p in top]})
 
     sample = (documents.select(F.col(text_column).alias("text")).where("text is not null")
               .sample(share, seed=seed).repartition(1))
@@ -58,9 +58,9 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None, token_
 
     @F.pandas_udf("long")
     def lengths(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = worker_encoder(tables.value[0], len, tables.value[1])
+        encoder = worker_encoder(tables.value[0], True, tables.value[1])
         for texts in batches:
-            yield pd.Series([sum(sum(encoder.encode(block)) for block in text_blocks(t)) for t in texts], dtype="int64")
+            yield pd.Series([sum(encoder.encode(block) for block in text_blocks(t)) for t in texts], dtype="int64")
 
     text = F.coalesce(F.col(text_column), F.lit(""))
     return (documents.select(F.col(id_column), F.octet_length(text).cast("long").alias("n_bytes"), lengths(text).alias("n_tokens"))

@@ -105,7 +105,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str | N
     end = as_bytes([end_id])
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, writer = worker_encoder(tokenizer.value, as_bytes), None
+        encoder, writer = worker_encoder(tokenizer.value, counts=False), None
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}.ids.zst"
         for batch in batches:
@@ -114,7 +114,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str | N
                 store.create_dir(path, recursive=True)
                 writer = TokenFileWriter(store.open_output_stream(f"{path}/{name}", compression=None))
             for doc_id, is_null, text in zip(batch["id"], batch["is_null"], batch["text"]):
-                ids = [p for block in text_blocks(text) for p in encoder.encode(block)]
+                ids = [encoder.encode(block) for block in text_blocks(text)]
                 writer.add(None if is_null else int(doc_id), b"".join([*ids, end]))
         if writer:
             writer.close()
