@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
@@ -116,8 +116,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
         fingerprint_column(F.col(text_column), shingle_words).alias("fp")), "fingerprints")
     distinct = rows.groupBy("fp").agg(F.min("id").alias("smallest"))
     roots = connected_components(close_pairs(distinct.select("fp"), max_bits))
-    classes = (distinct.join(roots, distinct.fp == roots.node, "left")
-               .select("fp", F.min("smallest").over(Window.partitionBy(F.coalesce("root", "fp"))).alias("component_id")))
+    rooted = distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "smallest", F.coalesce("root", "fp").alias("root"))
+    classes = (rooted.join(rooted.groupBy("root").agg(F.min("smallest").alias("component_id")), "root")
+               .select("fp", "component_id"))
     return rows.join(classes, "fp").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id", "row_key")
