@@ -1,8 +1,8 @@
 """Boilerplate lines found by their log template.
 
 Lines are parsed like log messages, by a tree of fixed depth: first by their number of tokens,
-then by their leading tokens, tokens with digits counting as one wildcard. In a leaf, a token that
-few lines share at its place is a variable field and becomes a wildcard too. What is left is the
+then by their leading tokens; runs of digits count as one wildcard. In a leaf, a token that few
+lines share at its place is a variable field and becomes a wildcard too. What is left is the
 line's template. A template that recurs in many documents is boilerplate, and its lines go.
 """
 
@@ -13,56 +13,56 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.storage import staged
 
-WITH_DIGIT = r"[^\s]*[0-9][^\s]*"
 
+def _masked(text: Column) -> Column:
+    return F.regexp_replace(text, "[0-9]+", "*")
 
-def _masked_lines(text: Column) -> Column:
-    return F.split(F.regexp_replace(text, WITH_DIGIT, "*"), "\n")
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
 
-def _leaf(tokens: Column, depth: int) -> Column:
-    return F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth))
 
-
-def _tokens(line: Column) -> Column:
-    return F.split(F.btrim(line, F.lit(" \t\r\x0b\x0c")), r"\s+")
-
-
-def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, leading_tokens: int = 3,
-                         min_constant: float = 0.5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, min_share: float = 1e-4,
+                         leading_tokens: int = 3, min_constant: float = 0.5, id_column: str = "doc_id",
+                         text_column: str = "text") -> DataFrame:
     """One row per input row: its id, ``n_lines``, ``n_dropped`` and the ``text`` that is left.
 
     A line is dropped, in every document, if its template occurs in at least ``min_documents``
-    documents. At least ``min_constant`` of a template's tokens must be constant, so that short
-    prose lines with a common start don't count as one template. Blank lines always stay. Repeated
-    rows count as one document. A null text stays null and has no lines. Other columns are ignored.
+    documents and in ``min_share`` of all. At least ``min_constant`` of a template's tokens must be
+    constant, so that short prose lines with a common start don't count as one template. Tokens are
+    what single spaces separate. Blank lines always stay. Repeated rows count as one document. A
+    null text stays null and has no lines. Other columns are ignored.
     """
+    least = max(min_documents, int(documents.count() * min_share))
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                             F.xxhash64(F.col(id_column), F.col(text_column)).alias("row_key"))
-    lines = (rows.select("row_key", F.posexplode(_masked_lines(F.col("text"))).alias("line_no", "line"))
-             .withColumn("tokens", _tokens(F.col("line"))).where("tokens[0] != ''")
-             .withColumn("leaf", _leaf(F.col("tokens"), leading_tokens)).withColumn("line_key", F.xxhash64("tokens")))
-    places = staged(lines.select("row_key", "line_no", "leaf", "line_key"), "lines")
-    seen = places.select("row_key", "leaf", "line_key").distinct()
-    leaves = (seen.select("row_key", "leaf").distinct().groupBy("leaf").count()
-              .where(F.col("count") >= min_documents).select("leaf"))
-    # The distinct lines of leaves that recur, each with its number of documents.
-    variants = staged(seen.groupBy("leaf", "line_key").agg(F.count("*").alias("n")).join(leaves, "leaf", "left_semi"), "line-variants")
-    worded = (lines.select("leaf", "line_key", "tokens").join(leaves, "leaf", "left_semi")
-              .groupBy("line_key").agg(F.first("tokens").alias("tokens")))
-    fields = variants.join(worded, "line_key").select("leaf", "line_key", "n", F.posexplode("tokens").alias("place", "token"))
+    line = F.col("line")
+    lines = (rows.select("row_key", F.explode(F.array_distinct(F.split(_masked(F.col("text")), "\n"))).alias("line"))
+             .select("row_key", _trimmed(line).alias("line")).where(line != "")
+             .withColumn("leaf", F.xxhash64(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))),
+                                            F.substring_index(line, " ", leading_tokens)))
+             .withColumn("line_key", F.xxhash64("line")))
+    places = staged(lines.select("row_key", "leaf", "line_key"), "lines")
+    # Each leaf needs a fixed share of all documents, so there are at most (lines per document) / min_share.
+    leaves = F.broadcast(places.groupBy("leaf").count().where(F.col("count") >= least).select("leaf"))
+    variants = staged(lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line_key").agg(
+        F.first("line").alias("line"), F.count("*").alias("n")), "line-variants")
+    fields = variants.select("leaf", "line_key", "n", F.posexplode(F.split("line", " ")).alias("place", "token"))
     common = (fields.groupBy("leaf", "place", "token").agg(F.sum("n").alias("support"))
-              .where(F.col("support") >= min_documents).drop("support").withColumn("constant", F.xxhash64("place", "token")))
+              .where(F.col("support") >= least).withColumn("constant", F.xxhash64("place", "token")).drop("support"))
     templates = (fields.join(common, ["leaf", "place", "token"], "left").groupBy("leaf", "line_key").agg(
-        F.first("n").alias("n"), F.count("*").alias("size"), F.count("constant").alias("constants"),
-        F.sum(F.col("constant").cast("decimal(38,0)")).alias("template"))
-        .where(F.col("constants") >= F.col("size") * min_constant))
-    recurring = templates.groupBy("leaf", "template").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).drop("n")
-    boilerplate = templates.select("leaf", "template", "line_key").join(recurring, ["leaf", "template"], "left_semi").select("line_key")
-    dropped = (places.join(boilerplate, "line_key", "left_semi").select("row_key", "line_no").distinct()
-               .groupBy("row_key").agg(F.collect_list("line_no").alias("gone")))
-    left = F.filter(F.split("text", "\n"), lambda line, n: ~F.array_contains("gone", n))
-    return (rows.join(dropped, "row_key", "left").select(
-        F.col("id").alias(id_column), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
-        F.when(F.col("gone").isNull(), F.lit(0)).otherwise(F.size("gone")).alias("n_dropped"),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text")))
+        F.count("*").alias("size"), F.count("constant").alias("constants"),
+        F.bit_xor("constant").alias("fields"))
+        .where(F.col("constants") >= F.col("size") * min_constant)
+        .select("line_key", F.xxhash64("leaf", "fields").alias("template")))
+    found = staged(places.join(templates, "line_key").select("row_key", "line_key", "template").distinct(), "line-templates")
+    recurring = (found.select("template", "row_key").distinct().groupBy("template").count()
+                 .where(F.col("count") >= least).select("template"))
+    dropped = (found.join(recurring, "template", "left_semi").groupBy("row_key").agg(F.collect_set("line_key").alias("gone")))
+    all_lines = F.split("text", "\n")
+    left = F.filter(all_lines, lambda x: ~F.array_contains("gone", F.xxhash64(_trimmed(_masked(x)))))
+    cut = F.when(F.col("gone").isNotNull(), left)
+    return (rows.join(dropped, "row_key", "left").withColumn("left", cut).select(
+        F.col("id").alias(id_column), F.coalesce(F.size(all_lines), F.lit(0)).alias("n_lines"),
+        F.when(F.col("left").isNull(), F.lit(0)).otherwise(F.size(all_lines) - F.size("left")).alias("n_dropped"),
+        F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")).alias("text")))
