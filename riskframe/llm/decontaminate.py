@@ -26,7 +26,7 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 SHARD_WORDS = 1 << 19
 BLOCK_BYTES = 4 << 20
 SPANS = "array<struct<first: long, stop: long>>"
-HITS = f"n_words long, items array<string>, spans {SPANS}"
+HITS = f"n_words long, items array<string>, spans {SPANS}, clean_text string"
 
 
 class Phrases:
@@ -123,11 +123,12 @@ def _hits(text: Column, phrases) -> Column:
                 if words >= SHARD_WORDS or n == len(texts) - 1:
                     found = dict(zip(shard, search_shard(list(shard.values()), phrases.value)))
                     for m, u in places:
-                        rows[m] = (len(shard[u]), *found[u])
+                        rows[m] = (len(shard[u]), *found[u], text_outside(u, found[u][1]) if found[u][1] else None)
                     shard, places, words = {}, [], 0
             yield pd.DataFrame({
                 "n_words": [r[0] for r in rows], "items": [r[1] for r in rows],
-                "spans": [[{"first": a, "stop": b} for a, b in r[2]] for r in rows]})
+                "spans": [[{"first": a, "stop": b} for a, b in r[2]] for r in rows],
+                "clean_text": pd.Series([r[3] for r in rows], dtype=object)})
 
     return search(text)
 
@@ -178,12 +179,15 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     for n, block in enumerate(phrases):
         searched = searched.withColumn(f"hits{n}", _hits(F.col("text"), block))
     hits = [F.col(f"hits{n}") for n in range(len(phrases))]
-    spans = hits[0]["spans"] if len(hits) == 1 else _merged(F.flatten(F.array(*[h["spans"] for h in hits])))
+    if len(hits) == 1:
+        spans, clean = hits[0]["spans"], hits[0]["clean_text"]
+    else:
+        spans, clean = _merged(F.flatten(F.array(*[h["spans"] for h in hits]))), _outside("text", "spans")
     return (searched.withColumns({"spans": spans, "items": F.array_sort(F.array_distinct(F.flatten(F.array(*[h["items"] for h in hits]))))})
             .select("document", F.struct(
                 F.col("hits0.n_words").alias("n_words"),
                 F.aggregate("spans", F.lit(0).cast("long"), lambda a, s: a + s["stop"] - s["first"]).alias("n_hit"),
-                "items", F.when(F.size("spans") > 0, _outside("text", "spans")).otherwise(F.col("document")[text_column])
+                "items", F.when(F.size("spans") > 0, clean).otherwise(F.col("document")[text_column])
                 .alias("clean_text")).alias("found")))
 
 

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 PIECE = re.compile(r"[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+|[^\S\x1c-\x1f]+")
 WORD_START = re.compile(r"(?<=[!-~])(?= [!-~])")
 BLOCK_CHARS = 1 << 20
-CACHE_PIECES = 1_100_000
+CACHE_PIECES = 700_000
 CACHED_CHARS = 48
 
 
