@@ -33,6 +33,8 @@ def frequent_lengths(documents: DataFrame, tokenizer_json: str, text_column: str
                     seen.update(PIECE.findall(block))
                 if len(seen) > 20 * entries:
                     seen = Counter(dict(seen.most_common(10 * entries)))
+        if not seen:
+            return
         top = [p for p, _ in seen.most_common(entries)]
         encoder = PieceEncoder(tokenizer_json, counts=True)
         yield pd.DataFrame({"piece": top, "n": [encoder.encode(p) for p in top]})
