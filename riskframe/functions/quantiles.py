@@ -54,15 +54,17 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     [inside(lo) | inside(hi) for lo, hi in (bounds(p) for p in probs.values())])
     targets = counts.where(needed).select(*keys, "_bin", "_before", "_n")
 
-    chosen = binned.join(targets, keys + ["_bin"], "inner")
-    rank_in_bin = Window.partitionBy(*keys, "_bin").orderBy("_v")
-    chosen = chosen.withColumn("_r", F.col("_before") + F.row_number().over(rank_in_bin) - 1)
+    # Equal values are counted before they are ordered, so a very frequent value is one row.
+    chosen = (binned.join(targets, keys + ["_bin"], "inner")
+              .groupBy(*keys, "_bin", "_v", "_before", "_n").agg(F.count(F.lit(1)).alias("_cnt")))
+    by_value = Window.partitionBy(*keys, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    chosen = chosen.withColumn("_before", F.col("_before") + F.coalesce(F.sum("_cnt").over(by_value), F.lit(0)))
 
     aggs = [F.max("_n").alias("_n")]
     for name, p in probs.items():
         lo, hi = bounds(p)
-        aggs.append(F.max(F.when(F.col("_r") == lo, F.col("_v"))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when(F.col("_r") == hi, F.col("_v"))).alias(f"_{name}_hi"))
+        aggs.append(F.max(F.when(inside(lo), F.col("_v"))).alias(f"_{name}_lo"))
+        aggs.append(F.max(F.when(inside(hi), F.col("_v"))).alias(f"_{name}_hi"))
     picked = chosen.groupBy(*keys).agg(*aggs)
 
     out = []

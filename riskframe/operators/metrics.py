@@ -37,7 +37,7 @@ def cumulative_counts(counts: DataFrame, groups: Sequence[str], score: str = "sc
 def ranking_areas(cum: DataFrame, groups: Sequence[str]) -> DataFrame:
     """ROC area (ties count half) and average precision per group; null when a class is absent."""
     g = cum.groupBy(*groups).agg(
-        F.sum(F.col("neg") * (2 * F.col("tp_at") - F.col("pos"))).alias("_auc2"),
+        F.sum(F.col("neg").cast("double") * (2 * F.col("tp_at") - F.col("pos"))).alias("_auc2"),
         F.sum(F.col("pos") * F.col("tp_at") / (F.col("tp_at") + F.col("fp_at"))).alias("_ap"),
         F.max("P").alias("P"), F.max("N").alias("N"))
     ok = (F.col("P") > 0) & (F.col("N") > 0)

@@ -81,7 +81,8 @@ def exact_neighbours(data: DataFrame, query_ids: DataFrame, k: int = 5,
             .withColumn("distance", _distance(cols)))
     kth = near.withColumn("_r", F.row_number().over(Window.partitionBy("q_id").orderBy("distance"))) \
         .where(F.col("_r") == k).select("q_id", F.col("distance").alias("_bound"))
-    span = data.agg((F.max(ORDER_COL) - F.min(ORDER_COL)).alias("s")).first()["s"] or 0.0
+    # No two rows are farther apart than this, so a query with fewer than k rows near it meets all.
+    span = data.agg(F.sqrt(sum((F.max(c) - F.min(c)) ** 2 for c in cols)).alias("s")).first()["s"] or 0.0
     queries = (ranked.join(query_ids, "claim_id", "left_semi")
                .select(F.col("claim_id").alias("q_id"), *[F.col(c).alias(f"q_{c}") for c in cols])
                .join(kth, "q_id", "left")

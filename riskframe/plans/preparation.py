@@ -40,15 +40,14 @@ def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
         "claim_id", "diagnosis_code_freq_enc", "procedure_code_freq_enc")
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str, max_levels: int = prep.MAX_ONE_HOT_LEVELS) -> DataFrame:
-    """claim_id plus indicator columns of every text column with at most ``max_levels`` levels."""
+ONE_HOT_COLUMNS = ("specialty", "state", "claim_type", "place_of_service")
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ONE_HOT_COLUMNS,
+                   max_levels: int = 1000) -> DataFrame:
+    """Claims with ``columns`` replaced by indicator columns; raises if one has too many levels."""
     c = load_current_claims(spark, data_dir)
-    texts = prep.text_columns(c)
-    card = prep.distinct_counts(c, texts)
-    low = [t for t in texts if card[t] <= max_levels]
-    model = prep.OneHotEncoder(low, max_levels).fit(c)
-    out = model.transform(c.select("claim_id", *low))
-    return out
+    return prep.OneHotEncoder(columns, max_levels).fit(c).transform(c)
 
 
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +50,12 @@ def changelog_sink(log_dir: str):
 
 
 def read_log(spark: SparkSession, log_dir: str, schema) -> DataFrame:
+    """All logged epochs; an empty table only if no epoch has been logged yet."""
     try:
         return spark.read.option("basePath", log_dir).parquet(f"{log_dir}/epoch=*").drop("epoch")
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -72,7 +72,7 @@ def test_matrix_agrees_with_single_jobs(spark, small):
                       (features.provider_rolling_amount, ["prov_amount_7d", "prov_amount_90d"]),
                       (features.patient_claim_activity, ["patient_claims_30d", "patient_days_since_last_claim"]),
                       (features.shared_patients, ["net_shared_patient_total"]),
-                      (features.feature_crosses, ["ix_claims_per_patient", "ix_amount_skewness_proxy"])]:
+                      (features.feature_crosses, [c for c in features.feature_crosses(spark, small).columns if c.startswith("ix_")])]:
         single = job(spark, small).select("claim_id", *cols)
         diff = m.select("claim_id", *cols).exceptAll(single)
         assert diff.count() == 0, (job.__name__, diff.limit(3).collect())

@@ -91,3 +91,11 @@ def test_approx_provider_sketches(spark, sf001):
     target = 0.5 * F.col("claims")
     bad = ranks.where((F.col("equal") == 0) | (F.col("below") - target > tol) | (target - (F.col("below") + F.col("equal")) > tol))
     assert bad.count() == 0
+
+
+def test_few_minority_rows_still_get_all_neighbours(spark):
+    from riskframe.operators import neighbours
+    rows = [(f"c{i}", 1, float(i), 1000.0 * i) for i in range(4)]
+    points = spark.createDataFrame(rows, "claim_id string, is_fraud int, claim_amount double, patient_age double")
+    found = neighbours.exact_neighbours(points, points.select("claim_id"), 5, ["claim_amount", "patient_age"])
+    assert found.count() == 12

@@ -100,7 +100,8 @@ def test_one_hot_and_encoder_roundtrip(spark, small, tmp_path):
     assert back.select(sorted(back.columns)).exceptAll(out.select(sorted(out.columns))).count() == 0
     oh = pp.one_hot_encode(spark, small)
     assert oh.count() == c.count()
-    assert oh.where(F.col("claim_type_Institutional").isNull()).count() == 0 if "claim_type_Institutional" in oh.columns else True
+    assert "claim_type" not in oh.columns and "claim_amount" in oh.columns
+    assert oh.agg(F.sum("claim_type_Institutional")).first()[0] == c.where("claim_type = 'Institutional'").count() > 0
 
 
 def test_out_of_fold_target_encoding_ignores_own_label(spark):

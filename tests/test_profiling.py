@@ -30,3 +30,13 @@ def test_explore_report_has_every_section(spark, small):
     sections = {r.section for r in pr.explore_claims_report(spark, small).select("section").distinct().collect()}
     assert {"describe", "class_distribution", "amount_histogram", "box_stats", "correlation",
             "fraud_rate_by_category", "fraud_rate_by_calendar", "missing_values"} <= sections
+
+
+def test_quantiles_with_one_very_frequent_value(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+    from riskframe.functions.quantiles import exact_quantiles
+    rows = spark.range(1000).select(F.when(F.col("id") < 950, 7.0).otherwise(7.0 + F.col("id") / 1e6).alias("v"))
+    got = exact_quantiles(rows, [], "v", {"low": 0.5, "high": 0.973}).first()
+    values = [r.v for r in rows.collect()]
+    assert np.allclose([got.low, got.high], np.quantile(values, [0.5, 0.973]), rtol=1e-12)
