@@ -73,8 +73,11 @@ def with_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     Of equal payloads of at least ``min_bytes`` bytes the one with the largest id is stored. Rows
     that repeat an id are numbered, and of those with an equal payload the first is stored.
     """
+    # Reading the ids alone is cheap, and without repeated ones the pages need no shuffle to be numbered.
+    unique = pages.groupBy("id").count().where("count > 1").isEmpty()
+    number = F.lit(1) if unique else F.row_number().over(Window.partitionBy("id").orderBy("digest", "url"))
     numbered = (pages.withColumn("digest", F.sha1("html")).withColumn("size", F.octet_length("html"))
-                .withColumn("n", F.row_number().over(Window.partitionBy("id").orderBy("digest", "url")))
+                .withColumn("n", number)
                 .withColumn("record_id", F.concat(F.lit("urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("none")),
                                                   F.lit(":"), F.col("n").cast("string"))))
     stored = (numbered.where(F.col("size") >= min_bytes).groupBy("digest")
