@@ -87,9 +87,9 @@ def specialty_means(claims: DataFrame) -> DataFrame:
             .groupBy("specialty").agg(F.avg("claim_amount").alias("specialty_mean_amount")))
 
 
-def add_specialty_deviation(claims: DataFrame, stats_from: DataFrame | None = None) -> DataFrame:
+def add_specialty_deviation(claims: DataFrame, means: DataFrame | None = None) -> DataFrame:
     """Each claim's amount against the mean amount of its (exactly compared) specialty."""
-    means = specialty_means(claims if stats_from is None else stats_from)
+    means = specialty_means(claims) if means is None else means
     j = claims.join(means, "specialty", "left")
     dev = (F.col("claim_amount") - F.col("specialty_mean_amount")) / nz("specialty_mean_amount")
     return j.withColumns({

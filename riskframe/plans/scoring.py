@@ -1,8 +1,8 @@
 """Scoring jobs for inbound claim lines with a saved, trained bundle.
 
 Inbound lines are loaded with the typed intake rules, featurized with the saved imputer, encoder
-and feature order, with the claim history as provider and patient context (claims re-sent in
-the batch are taken out of the history), and scored by a base learner or the stack.
+and feature order, with the claim history saved at training as provider and patient context (a
+line's own earlier record is left out of it), and scored by a base learner or the stack.
 """
 
 from __future__ import annotations
@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import scoring
 from riskframe.plans.training import LIGHT_SETTINGS, Bundle, ensure_bundle, path_exists, write_text, _fs
-from riskframe.session import scratch_path
+from riskframe.session import materialize, scratch_path
 from riskframe.sources import intake
-from riskframe.sources.tables import CLAIM_COLUMNS, load_current_claims
+from riskframe.sources.tables import CLAIM_COLUMNS
 
 OUTPUT_COLUMNS = ["batch_id", "line_no", "claim_id", "fraud_probability", "fraud_prediction", "risk_category"]
 
 
 def _as_claims(typed: DataFrame) -> DataFrame:
-    """Typed intake lines in the claims layout, keyed by a unique ``batch#line`` claim key."""
+    """Typed intake lines in the claims layout, keyed by a unique ``batch#line`` claim key. The
+    claim's own id moves to ``_known_as``."""
     key = F.concat_ws("#", F.col("batch_id").cast("string"), F.col("line_no").cast("string"))
-    cols = []
+    cols = [F.col("claim_id").alias("_known_as")]
     for c in CLAIM_COLUMNS:
         if c == "claim_id":
             cols.append(key.alias("claim_id"))
@@ -37,28 +38,36 @@ def _as_claims(typed: DataFrame) -> DataFrame:
     return typed.select(*cols)
 
 
-def score_lines(spark: SparkSession, typed: DataFrame, history: DataFrame, bundle: Bundle,
-                model_name: str = "stack", threshold: float = 0.5, history_imputed: bool = False) -> DataFrame:
-    """Predictions for typed intake lines: one row per (batch_id, line_no).
+def line_vectors(typed: DataFrame, bundle: Bundle) -> DataFrame:
+    """Typed intake lines with their model inputs: batch_id, line_no, claim_id, features.
+
+    A line's features come from the history saved with the models and the line itself, so they are
+    the same whichever lines are prepared together.
+    """
+    lines = typed.select("batch_id", "line_no", "claim_id", F.concat_ws("#", "batch_id", "line_no").alias("_key"))
+    vec = bundle.featurize(_as_claims(typed), known_as="_known_as").select(F.col("claim_id").alias("_key"), "features")
+    return lines.join(vec, "_key").drop("_key")
+
+
+def predict(vectors: DataFrame, bundle: Bundle, model_name: str = "stack", threshold: float = 0.5) -> DataFrame:
+    """Risk outputs of :func:`line_vectors`: one row per (batch_id, line_no)."""
+    scored = bundle.score(vectors, model_name)
+    p = F.least(F.greatest("fraud_probability", F.lit(0.0)), F.lit(1.0))
+    return scoring.add_risk_outputs(scored.withColumn("_p", p).drop("fraud_probability"), "_p", threshold).select(*OUTPUT_COLUMNS)
 
-    ``history_imputed`` says ``history`` already went through the bundle's imputer
-    (:meth:`Bundle.prepared_history`)."""
-    lines = typed.select("batch_id", "line_no", "claim_id",
-                         F.concat_ws("#", F.col("batch_id").cast("string"), F.col("line_no").cast("string")).alias("_key"))
-    ctx = history.join(typed.select("claim_id").distinct(), "claim_id", "left_anti")
-    vec = bundle.featurize(_as_claims(typed), ctx, history_imputed=history_imputed)
-    scored = bundle.score(vec, model_name).select(F.col("claim_id").alias("_key"), F.col("fraud_probability").alias("_p"))
-    out = lines.join(scored, "_key", "inner")
-    out = scoring.add_risk_outputs(out.withColumn("_p", F.least(F.greatest("_p", F.lit(0.0)), F.lit(1.0))), "_p", threshold)
-    return out.select(*OUTPUT_COLUMNS)
 
+def score_claim_batch(spark: SparkSession, data_dir: str, model_dir: str | None = None, model_name: str = "stack",
+                      threshold: float = 0.5, output_path: str | None = None) -> DataFrame:
+    """Score every valid distinct inbound line, write the predictions and return them as written.
 
-def score_claim_batch(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                      model_name: str = "stack", threshold: float = 0.5) -> DataFrame:
-    """Risk outputs of every valid distinct inbound line of the data folder."""
+    Without ``output_path`` they go to a new folder under the shared checkpoint folder.
+    """
     bundle = Bundle(spark, model_dir or ensure_bundle(spark, data_dir, LIGHT_SETTINGS))
-    typed = intake.ingest(intake.read_intake(spark, data_dir))
-    return score_lines(spark, typed, load_current_claims(spark, data_dir), bundle, model_name, threshold)
+    preds = predict(line_vectors(intake.ingest(intake.read_intake(spark, data_dir)), bundle), bundle, model_name, threshold)
+    path = output_path or scratch_path(spark, "scoring", f"batch-{uuid.uuid4().hex}.parquet")
+    write_predictions(preds, path)
+    return (spark.read.parquet(path) if path.rstrip("/").endswith(".parquet")
+            else spark.read.option("header", True).schema(preds.schema).csv(path))
 
 
 def write_predictions(df: DataFrame, path: str) -> None:
@@ -74,10 +83,7 @@ def run_scoring(spark: SparkSession, data_dir: str, output_path: str, model_dir:
                 model_name: str = "stack", threshold: float = 0.5, top_n: int | None = None) -> DataFrame:
     """Score the inbound lines, write the predictions (and the top ``top_n`` if asked) and return
     the scoring summary."""
-    preds = score_claim_batch(spark, data_dir, model_dir, model_name, threshold)
-    write_predictions(preds, output_path)
-    written = (spark.read.parquet(output_path) if output_path.rstrip("/").endswith(".parquet")
-               else spark.read.option("header", True).schema(preds.schema).csv(output_path))
+    written = score_claim_batch(spark, data_dir, model_dir, model_name, threshold, output_path)
     if top_n:
         top = scoring.top_per_group(written.withColumn("_all", F.lit(1)), ["_all"],
                                     [F.col("fraud_probability").desc(), F.col("batch_id"), F.col("line_no")], top_n)
@@ -99,23 +105,23 @@ def score_intake_resumable(spark: SparkSession, data_dir: str, output_dir: str |
 
     A batch is written to a fresh staging folder, then moved into ``predictions/`` by one rename
     (the commit) and recorded under ``committed/``; a rerun skips every committed batch, so a
-    stop at any point loses nothing and scores nothing twice.
+    stop at any point loses nothing and scores nothing twice. The model inputs of all batches still
+    to score are prepared together. Other models or thresholds have an output of their own.
     """
-    out = output_dir or scratch_path(spark, "scoring", "resumable",
-                                     hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16])
-    bundle = Bundle(spark, model_dir or ensure_bundle(spark, data_dir, LIGHT_SETTINGS))
+    model_dir = model_dir or ensure_bundle(spark, data_dir, LIGHT_SETTINGS)
+    run = f"{os.path.abspath(data_dir)}|{model_dir}|{model_name}|{threshold}"
+    out = output_dir or scratch_path(spark, "scoring", "resumable", hashlib.sha1(run.encode()).hexdigest()[:16])
+    bundle = Bundle(spark, model_dir)
     typed = intake.ingest(intake.read_intake(spark, data_dir))
-    history = bundle.prepared_history(load_current_claims(spark, data_dir))
     batches = sorted(r[0] for r in typed.select("batch_id").distinct().collect())
-    for b in batches:
+    pending = [b for b in batches if not path_exists(spark, f"{out}/committed/b{b:012d}")]
+    vectors = materialize(line_vectors(typed.where(F.col("batch_id").isin(pending)), bundle)) if pending else None
+    for b in pending:
         name = f"b{b:012d}"
-        if path_exists(spark, f"{out}/committed/{name}"):
-            continue
         final = f"{out}/predictions/{name}"
         if not path_exists(spark, final):
             staging = f"{out}/staging/{name}-{uuid.uuid4().hex}"
-            score_lines(spark, typed.where(F.col("batch_id") == b), history, bundle, model_name,
-                        threshold, history_imputed=True).write.parquet(staging)
+            predict(vectors.where(F.col("batch_id") == b), bundle, model_name, threshold).write.parquet(staging)
             fs, p = _fs(spark, f"{out}/predictions")
             fs.mkdirs(p)
             if not _rename(spark, staging, final):

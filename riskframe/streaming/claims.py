@@ -177,33 +177,24 @@ def stream_provider_rolling_counts(spark: SparkSession, data_dir: str, folder: s
 
 def stream_score_claims(spark: SparkSession, data_dir: str, folder: str | None = None,
                         model_dir: str | None = None, model_name: str = "stack") -> DataFrame:
-    """Score inbound claim lines as files land, one inbound batch at a time, with saved models.
+    """Score inbound claim lines as files land, with saved models.
 
     Lines already scored in an earlier epoch are skipped, so a re-sent line is scored once.
     """
-    from riskframe.plans.scoring import OUTPUT_COLUMNS, score_lines
+    from riskframe.plans.scoring import OUTPUT_COLUMNS, line_vectors, predict
     from riskframe.plans.training import LIGHT_SETTINGS, Bundle, ensure_bundle
     from riskframe.sources import intake
-    from riskframe.sources.tables import load_current_claims
 
     folder = folder or stream_folder(spark, "score_claims", data_dir)
     bundle = Bundle(spark, model_dir or ensure_bundle(spark, data_dir, LIGHT_SETTINGS))
-    history = bundle.prepared_history(load_current_claims(spark, data_dir))
     out_schema = ("batch_id bigint, line_no bigint, claim_id string, fraud_probability double, "
                   "fraud_prediction int, risk_category string, _epoch long")
 
     def sink(batch: DataFrame, epoch: int) -> None:
         done = read_log(spark, f"{folder}/log", out_schema).where(F.col("_epoch") < epoch).select("batch_id", "line_no")
         fresh = intake.ingest(batch).join(done, ["batch_id", "line_no"], "left_anti")
-        parts = [score_lines(spark, fresh.where(F.col("batch_id") == b), history, bundle, model_name,
-                             history_imputed=True)
-                 for b in sorted(r[0] for r in fresh.select("batch_id").distinct().collect())]
-        if parts:
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            out.withColumn("_epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(
-                f"{folder}/log/epoch={epoch}")
+        predict(line_vectors(fresh, bundle), bundle, model_name).withColumn(
+            "_epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{folder}/log/epoch={epoch}")
 
     run_to_end(table_stream(spark, data_dir, "claim_intake"), sink, f"{folder}/checkpoint", mode="append")
     log = read_log(spark, f"{folder}/log", out_schema)

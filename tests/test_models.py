@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.operators.models import ModelSettings
 from riskframe.plans import evaluation, scoring, training
 from riskframe.sources import intake
+from riskframe.streaming import claims as streams
 
 FAST = ModelSettings(max_iter=5, folds=3)
 
@@ -97,6 +98,16 @@ def test_resumable_scoring_survives_a_stop(spark, small, bundle_dir, tmp_path):
     assert resumed.count() == n and resumed.exceptAll(full).count() == 0
 
 
+def test_all_ways_of_scoring_agree(spark, small, bundle_dir, tmp_path):
+    batch = scoring.score_claim_batch(spark, small, bundle_dir, output_path=str(tmp_path / "batch.parquet"))
+    assert (tmp_path / "batch.parquet").exists()
+    resumable = scoring.score_intake_resumable(spark, small, str(tmp_path / "resumable"), bundle_dir)
+    streamed = streams.stream_score_claims(spark, small, str(tmp_path / "stream"), bundle_dir)
+    want = sorted(batch.collect())
+    assert want and sorted(resumable.collect()) == want
+    assert sorted(streamed.collect()) == want
+
+
 def test_tuning_trials(spark, small):
     t = training.tune_hyperparameters(spark, small, "deep", n_trials=2, timeout=600, folds=2,
                                       space={**training.models.SEARCH_SPACE, "max_iter": (2, 4)}, settings=FAST)
