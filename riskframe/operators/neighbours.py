@@ -1,32 +1,40 @@
 """Nearest neighbours in the numeric claim space, and SMOTE / ADASYN oversampling built on them.
 
-Exact search without comparing all pairs:
+Search without comparing all pairs:
 
-1. Rows are ranked by ``claim_amount`` (distributed bucketed ranks). Each query's ``k`` nearest
-   among its ``8k`` rank neighbours give an upper bound ``d`` on its true k-th distance.
-2. Every true neighbour differs from the query by at most ``d`` in amount, so a band join on
-   amount bins of width ``w`` (the typical bound) finds all candidates: a query visits the bins
-   spanning [a - d, a + d], each data row sits in one bin.
-3. Exact distances of the candidates, ranked by (distance, neighbour id), keep the first ``k``.
+1. Of rows with equal coordinates only the ``k + 1`` smallest ids can matter, and queries with
+   equal coordinates share their neighbours, so repeated points are searched once.
+2. Space is cut into boxes of about ``BOX_ROWS`` rows, at medians taken from a sample. Each query
+   is compared with its own box first, which bounds the distance of its ``k``-th neighbour.
+3. It then visits the other boxes that lie within that bound. Rows and visits of a box meet in one
+   task, where the visits stream past the box's rows.
 
-The approximate search stops after step 1 with a wider rank window, which is linear in rows.
+The approximate search visits only boxes within a fraction of the bound.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.exprs import portable_hash, uniform
 from riskframe.functions.ordered import running_totals
 from riskframe.functions.quantiles import exact_quantiles_wide
+from riskframe.session import materialize
 from riskframe.sources.tables import NUMERIC_COLUMNS
 
 FEATURES = list(NUMERIC_COLUMNS)
-ORDER_COL = "claim_amount"
+BOX_ROWS = 500
+# Rows that the cuts are taken from, at least 16 for each box. Beyond 16,384 boxes, boxes grow instead.
+SAMPLE_ROWS = 1 << 18
+ROWS_AT_ONCE = 256
+APPROX_REACH = 0.5
 
 
 def feature_points(labelled: DataFrame, columns: Sequence[str] = tuple(FEATURES)) -> DataFrame:
@@ -37,70 +45,160 @@ def feature_points(labelled: DataFrame, columns: Sequence[str] = tuple(FEATURES)
         F.coalesce(F.col(c).cast("double"), F.lit(med.get(c))).alias(c) for c in cols])
 
 
-def _distance(cols: Sequence[str], left: str = "q_", right: str = "d_"):
-    return F.sqrt(sum((F.col(f"{left}{c}") - F.col(f"{right}{c}")) ** 2 for c in cols))
-
-
-def _ranked(points: DataFrame) -> DataFrame:
-    a = F.col(ORDER_COL)
-    bucket = F.floor(F.signum(a) * F.log1p(F.abs(a)) * 256).cast("long")
-    return running_totals(points, [], [a, F.col("claim_id")], bucket, position="_rk")
-
-
-def _rank_window_pairs(data_ranked: DataFrame, query_ids: DataFrame, cols: Sequence[str], window: int) -> DataFrame:
-    """(query, data) pairs whose amount ranks differ by 1 .. window."""
-    q = data_ranked.join(query_ids, "claim_id", "left_semi")
-    offs = F.explode(F.array(*[F.lit(o) for o in range(-window, window + 1) if o != 0]))
-    qx = (q.select(F.col("claim_id").alias("q_id"), F.col("_rk").alias("_own"), offs.alias("_off"),
-                   *[F.col(c).alias(f"q_{c}") for c in cols])
-          .withColumn("_rk", F.col("_own") + F.col("_off")).drop("_own", "_off"))
-    d = data_ranked.select(F.col("claim_id").alias("d_id"), "_rk", *[F.col(c).alias(f"d_{c}") for c in cols])
-    return qx.join(d, "_rk", "inner").drop("_rk")
-
-
-def _top_k(pairs: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("q_id").orderBy(F.col("distance").asc(), F.col("d_id").asc())
-    return (pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-            .select(F.col("q_id").alias("claim_id"), "rank", F.col("d_id").alias("neighbour_id"), "distance"))
-
-
-def approx_neighbours(data: DataFrame, query_ids: DataFrame, k: int = 5, window: int = 64,
-                      cols: Sequence[str] = tuple(FEATURES)) -> DataFrame:
-    """Up to ``k`` near rows per query among its ``2 * window`` amount-rank neighbours, with
-    true distances."""
-    pairs = _rank_window_pairs(_ranked(data), query_ids, cols, window)
-    pairs = pairs.where(F.col("q_id") != F.col("d_id")).withColumn("distance", _distance(cols))
-    return _top_k(pairs, k)
+@dataclass
+class Boxes:
+    """A complete binary tree of cuts. Node ``i`` has the children ``2i + 1`` and ``2i + 2``; the
+    last level's nodes are the boxes. ``low`` and ``high`` bound the rows below each node."""
+
+    depth: int
+    axis: np.ndarray
+    cut: np.ndarray
+    low: np.ndarray | None = None
+    high: np.ndarray | None = None
+
+    @classmethod
+    def of_sample(cls, sample: np.ndarray, depth: int) -> Boxes:
+        """Halve the sample again and again, each part where its middle half is widest."""
+        axis, cut, parts = np.zeros(2 ** depth - 1, np.int64), np.zeros(2 ** depth - 1), [sample]
+        for node in range(len(axis)):
+            part = parts[node]
+            if len(part):
+                quarters = np.quantile(part, [0.25, 0.75], axis=0)
+                axis[node] = np.argmax(quarters[1] - quarters[0])
+                cut[node] = np.median(part[:, axis[node]])
+            left = part[:, axis[node]] <= cut[node]
+            parts += [part[left], part[~left]]
+            parts[node] = None
+        return cls(depth, axis, cut)
+
+    def of_rows(self, points: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(points), np.int64)
+        for _ in range(self.depth):
+            node = 2 * node + 1 + (points[np.arange(len(points)), self.axis[node]] > self.cut[node])
+        return node
+
+    def bounded(self, box: np.ndarray, low: np.ndarray, high: np.ndarray) -> Boxes:
+        """The same boxes with the bounds of their rows; empty ones are never near anything."""
+        lows = np.full((2 ** (self.depth + 1) - 1, low.shape[1]), np.inf)
+        highs = -lows
+        lows[box], highs[box] = low, high
+        for node in range(len(self.axis) - 1, -1, -1):
+            lows[node] = np.minimum(lows[2 * node + 1], lows[2 * node + 2])
+            highs[node] = np.maximum(highs[2 * node + 1], highs[2 * node + 2])
+        return Boxes(self.depth, self.axis, self.cut, lows, highs)
+
+    def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(row, box) for each box that lies no farther from a row's point than its ``reach``."""
+        row, node = np.arange(len(points)), np.zeros(len(points), np.int64)
+        for _ in range(self.depth):
+            row, node = np.repeat(row, 2), np.stack([2 * node + 1, 2 * node + 2], axis=1).ravel()
+            gap = np.maximum(np.maximum(self.low[node] - points[row], points[row] - self.high[node]), 0)
+            # Rounding must not hide a box that just touches the reach.
+            near = np.sqrt((gap ** 2).sum(axis=1)) <= reach[row] * (1 + 1e-9)
+            row, node = row[near], node[near]
+        return row, node
+
+
+def _box_column(boxes: Boxes, cols: Sequence[str]) -> Column:
+    @F.pandas_udf("long")
+    def box(points: pd.DataFrame) -> pd.Series:
+        return pd.Series(boxes.of_rows(points.to_numpy(float)))
+
+    return box(F.struct(*cols))
+
+
+def _visit(rows: DataFrame, visits: DataFrame, cols: Sequence[str], k: int) -> DataFrame:
+    """(q_id, d_id, distance): for each visit of a query (``id``, ``reach``) to a ``box``, the box's
+    ``k`` nearest rows within reach, with ties of the last."""
+    names = list(cols)
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        box, ids, held = None, [], []
+        for batch in batches:
+            for (at, visiting), part in batch.groupby(["box", "visiting"]):
+                if at != box:
+                    box, ids, held = at, [], []
+                points = part[names].to_numpy(float)
+                if not visiting:
+                    ids.append(part["id"].to_numpy(object))
+                    held.append(points)
+                elif held:
+                    ids, held = [np.concatenate(ids)], [np.concatenate(held)]
+                    for start in range(0, len(part), ROWS_AT_ONCE):
+                        some = slice(start, start + ROWS_AT_ONCE)
+                        square = sum((points[some, j, None] - held[0][None, :, j]) ** 2 for j in range(len(names)))
+                        distance = np.sqrt(square)
+                        most = part["reach"].to_numpy()[some]
+                        if len(ids[0]) > k:
+                            most = np.minimum(most, np.partition(distance, k - 1, axis=1)[:, k - 1])
+                        q, d = np.nonzero(distance <= most[:, None])
+                        yield pd.DataFrame({"q_id": part["id"].to_numpy(object)[some][q], "d_id": ids[0][d],
+                                            "distance": distance[q, d]})
+
+    both = (rows.select("box", F.lit(False).alias("visiting"), "id", F.lit(0.0).alias("reach"), *names)
+            .unionByName(visits.select("box", F.lit(True).alias("visiting"), "id", "reach", *names)))
+    return (both.repartition("box").sortWithinPartitions("box", "visiting")
+            .mapInPandas(search, "q_id string, d_id string, distance double"))
+
+
+def _neighbours(data: DataFrame, query_ids: DataFrame, k: int, cols: Sequence[str], reach: float) -> DataFrame:
+    cols = list(cols)
+    same_point = Window.partitionBy(*cols).orderBy("claim_id")
+    rows = materialize(data.where(~F.isnan(F.array_max(F.array(*cols))))
+                       .withColumn("_n", F.row_number().over(same_point)).where(F.col("_n") <= k + 1)
+                       .select(F.col("claim_id").alias("id"), *cols))
+    n = rows.count()
+    depth = max(0, math.ceil(math.log2(max(n, 1) / BOX_ROWS)))
+    depth = min(depth, int(math.log2(SAMPLE_ROWS / 16)))
+    share = min(1.0, SAMPLE_ROWS / max(n, 1))
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).select(*cols).toPandas()
+    boxes = Boxes.of_sample(sample.to_numpy(float), depth)
+    boxed = materialize(rows.withColumn("box", _box_column(boxes, cols)))
+    bounds = boxed.groupBy("box").agg(*[F.min(c).alias(f"low_{c}") for c in cols],
+                                      *[F.max(c).alias(f"high_{c}") for c in cols]).toPandas()
+    boxes = boxes.bounded(bounds["box"].to_numpy(int), bounds[[f"low_{c}" for c in cols]].to_numpy(float),
+                          bounds[[f"high_{c}" for c in cols]].to_numpy(float))
+
+    queries = data.join(query_ids, "claim_id", "left_semi").select("claim_id", *cols)
+    points = queries.groupBy(*cols).agg(F.min("claim_id").alias("id"))
+    at_home = points.withColumn("box", _box_column(boxes, cols)).withColumn("reach", F.lit(float("inf")))
+    home = materialize(_visit(boxed, at_home, cols, k + 1))
+    bound = home.groupBy("q_id").agg(F.when(F.count("*") > k, F.max("distance")).alias("reach"))
+    bounded = (at_home.drop("reach").join(bound, at_home.id == bound.q_id, "left").drop("q_id")
+               .withColumn("reach", F.coalesce("reach", F.lit(float("inf")))))
+
+    def boxes_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.iloc[start:start + ROWS_AT_ONCE]
+                row, box = boxes.within(some[cols].to_numpy(float), some["reach"].to_numpy() * reach)
+                visits = some.iloc[row].assign(box=box)
+                yield visits[box != some["box"].to_numpy()[row]]
+
+    away = _visit(boxed, bounded.mapInPandas(boxes_in_reach, bounded.schema), cols, k + 1)
+    nearest = Window.partitionBy("q_id").orderBy("distance", "d_id")
+    found = (home.unionByName(away).withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= k + 1).drop("_n"))
+    # Every query gets its point's neighbours but itself.
+    own = Window.partitionBy("claim_id").orderBy("distance", "neighbour_id")
+    return (queries.join(points, cols).join(found, F.col("id") == F.col("q_id")).where("claim_id != d_id")
+            .select("claim_id", F.col("d_id").alias("neighbour_id"), "distance")
+            .withColumn("rank", F.row_number().over(own).cast("int")).where(F.col("rank") <= k)
+            .select("claim_id", "rank", "neighbour_id", "distance"))
+
+
+def approx_neighbours(data: DataFrame, query_ids: DataFrame, k: int = 5, cols: Sequence[str] = tuple(FEATURES),
+                      reach: float = APPROX_REACH) -> DataFrame:
+    """Up to ``k`` near other rows of ``data`` for each query id, with true distances.
+
+    Boxes farther from a query than ``reach`` times its first bound are left out."""
+    return _neighbours(data, query_ids, k, cols, reach)
 
 
 def exact_neighbours(data: DataFrame, query_ids: DataFrame, k: int = 5,
                      cols: Sequence[str] = tuple(FEATURES)) -> DataFrame:
-    """The ``k`` nearest other rows of ``data`` for each query id (ties by neighbour id)."""
-    ranked = _ranked(data)
-    near = (_rank_window_pairs(ranked, query_ids, cols, 4 * k).where(F.col("q_id") != F.col("d_id"))
-            .withColumn("distance", _distance(cols)))
-    kth = near.withColumn("_r", F.row_number().over(Window.partitionBy("q_id").orderBy("distance"))) \
-        .where(F.col("_r") == k).select("q_id", F.col("distance").alias("_bound"))
-    # No two rows are farther apart than this, so a query with fewer than k rows near it meets all.
-    span = data.agg(F.sqrt(sum((F.max(c) - F.min(c)) ** 2 for c in cols)).alias("s")).first()["s"] or 0.0
-    queries = (ranked.join(query_ids, "claim_id", "left_semi")
-               .select(F.col("claim_id").alias("q_id"), *[F.col(c).alias(f"q_{c}") for c in cols])
-               .join(kth, "q_id", "left")
-               .withColumn("_bound", F.coalesce("_bound", F.lit(float(span) + 1.0))))
-    width = queries.agg(F.percentile_approx("_bound", 0.5)).first()[0] or 1.0
-    width = max(float(width), 1e-9)
-    a = F.col(f"q_{ORDER_COL}")
-    lo = F.floor((a - F.col("_bound")) / width).cast("long")
-    hi = F.floor((a + F.col("_bound")) / width).cast("long")
-    qb = queries.withColumn("_bin", F.explode(F.sequence(lo, hi)))
-    db = data.select(F.col("claim_id").alias("d_id"), F.floor(F.col(ORDER_COL) / width).cast("long").alias("_bin"),
-                     *[F.col(c).alias(f"d_{c}") for c in cols])
-    cand = (qb.join(db, "_bin", "inner")
-            .where((F.col("q_id") != F.col("d_id"))
-                   & (F.abs(F.col(f"q_{ORDER_COL}") - F.col(f"d_{ORDER_COL}")) <= F.col("_bound")))
-            .withColumn("distance", _distance(cols))
-            .where(F.col("distance") <= F.col("_bound")))
-    return _top_k(cand, k)
+    """The ``k`` nearest other rows of ``data`` for each query id (ties by neighbour id), or all if
+    there are fewer. Rows with a coordinate that is not a number are no one's neighbours."""
+    return _neighbours(data, query_ids, k, cols, 1.0)
 
 
 def minority_neighbours(points: DataFrame, k: int = 5, exact: bool = True) -> DataFrame:

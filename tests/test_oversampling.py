@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import neighbours as nb
 from riskframe.plans import features
 from riskframe.plans import oversampling as ov
-from tests.conftest import assert_frames_match, duck
+from tests.conftest import assert_frames_match, data_dir
 
 
 @pytest.mark.parametrize("folder", ["small", "sf001"])
@@ -16,14 +17,16 @@ def test_exact_neighbours_match_brute_force(spark, request, folder):
                         path, ["claim_id", "rank"], rel=1e-9, abs_tol=1e-9)
 
 
-def test_approx_neighbours_recall(spark, sf001):
-    exact = ov.minority_nearest_neighbours(spark, sf001)
-    approx = ov.approx_minority_neighbours(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_neighbours_recall(spark, folder):
+    path = data_dir(folder)
+    exact = ov.minority_nearest_neighbours(spark, path)
+    approx = ov.approx_minority_neighbours(spark, path)
     hit = approx.join(exact, ["claim_id", "neighbour_id"], "inner").count()
     assert hit / exact.count() >= 0.9
     assert approx.where(F.col("claim_id") == F.col("neighbour_id")).count() == 0
     assert approx.groupBy("claim_id").count().agg(F.max("count")).first()[0] <= 5
-    pts = nb.feature_points(features.current_claims(spark, sf001).where("is_fraud is not null"))
+    pts = nb.feature_points(features.current_claims(spark, path).where("is_fraud is not null"))
     a = pts.select([F.col(c).alias(f"a_{c}") for c in pts.columns])
     b = pts.select([F.col(c).alias(f"b_{c}") for c in pts.columns])
     chk = (approx.join(a, approx.claim_id == a.a_claim_id).join(b, approx.neighbour_id == b.b_claim_id)
@@ -99,3 +102,16 @@ def test_few_minority_rows_still_get_all_neighbours(spark):
     points = spark.createDataFrame(rows, "claim_id string, is_fraud int, claim_amount double, patient_age double")
     found = neighbours.exact_neighbours(points, points.select("claim_id"), 5, ["claim_amount", "patient_age"])
     assert found.count() == 12
+
+
+def test_exact_neighbours_with_many_boxes_and_repeated_points(spark, monkeypatch):
+    monkeypatch.setattr(nb, "BOX_ROWS", 8)
+    rng = random.Random(5)
+    # Made-up points on a coarse grid, a third of them equal, one not a number.
+    rows = [(f"c{i:03d}", 1.0, 1.0) if i % 3 == 0 else (f"c{i:03d}", float(rng.randrange(20)), float(rng.randrange(20)) ** 2)
+            for i in range(300)]
+    points = spark.createDataFrame([*rows, ("odd", float("nan"), 0.0)], "claim_id string, claim_amount double, deductible double")
+    found = nb.exact_neighbours(points, points.where("claim_id < 'c150'").select("claim_id"), 4, ["claim_amount", "deductible"])
+    expected = {(q, n + 1, other) for q, x, y in rows[:150] for n, (_, other) in enumerate(sorted(
+        (math.sqrt((x - a) ** 2 + (y - b) ** 2), i) for i, a, b in rows if i != q)[:4])}
+    assert {(r.claim_id, r["rank"], r.neighbour_id) for r in found.collect()} == expected
