@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import provider
+from riskframe.session import scratch_path
 from riskframe.sources import intake
 from riskframe.sources.tables import CURRENT_CLAIMS_CTE, load_current_claims
 
 
-def ingest_claim_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid distinct inbound lines as typed claims (batch_id, line_no and every claim field)."""
-    return intake.ingest(intake.read_intake(spark, data_dir))
-
+def ingest_claim_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load valid distinct inbound lines as typed claims and return the written table.
 
-def load_intake(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Write the typed lines to ``output_dir/claims`` and refused lines, with their raw fields and
-    a reason, to ``output_dir/quarantine``; return the written typed table."""
+    Typed lines go to ``output_dir/claims``, refused ones to ``output_dir/quarantine`` with their
+    raw fields and a reason. Without ``output_dir`` a new folder under the shared checkpoint
+    folder is used.
+    """
+    output_dir = output_dir or scratch_path(spark, "intake", uuid.uuid4().hex)
     raw = intake.read_intake(spark, data_dir)
     intake.ingest(raw).write.mode("overwrite").parquet(f"{output_dir}/claims")
     intake.rejects(raw).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
@@ -31,19 +34,19 @@ def intake_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current claims with each claim re-sent in the intake replaced by its latest valid line."""
     current = load_current_claims(spark, data_dir)
-    latest = intake.latest_intake_per_claim(ingest_claim_intake(spark, data_dir))
+    latest = intake.latest_intake_per_claim(intake.ingest(intake.read_intake(spark, data_dir)))
     kept = current.join(latest.select("claim_id"), "claim_id", "left_anti")
     incoming = latest.select(*[F.col(c) if c in latest.columns else F.lit(None).cast(current.schema[c].dataType).alias(c)
                                for c in current.columns])
     return kept.unionByName(incoming)
 
 
-def provider_stats_with_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    return provider.provider_amount_stats(merged_history(spark, data_dir))
-
+def provider_stats_with_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the merged claim history to ``output_dir/history`` and return provider stats over it.
 
-def refresh_provider_stats(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Write the merged claim history to ``output_dir/history`` and return provider stats over it."""
+    Without ``output_dir`` a new folder under the shared checkpoint folder is used.
+    """
+    output_dir = output_dir or scratch_path(spark, "intake", uuid.uuid4().hex)
     merged_history(spark, data_dir).write.mode("overwrite").parquet(f"{output_dir}/history")
     return provider.provider_amount_stats(spark.read.parquet(f"{output_dir}/history"))
 

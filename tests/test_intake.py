@@ -44,11 +44,11 @@ def test_parsing_rules(spark):
 
 def test_load_intake_writes_tables(spark, small, tmp_path):
     out = str(tmp_path / "intake")
-    typed = ip.load_intake(spark, small, out)
+    typed = ip.ingest_claim_intake(spark, small, out)
     assert typed.count() == ip.ingest_claim_intake(spark, small).count()
     q = spark.read.parquet(f"{out}/quarantine")
     assert "reason" in q.columns and "remarks" in q.columns
-    stats = ip.refresh_provider_stats(spark, small, str(tmp_path / "merged"))
+    stats = ip.provider_stats_with_intake(spark, small, str(tmp_path / "merged"))
     assert stats.count() > 0
 
 

@@ -1,8 +1,11 @@
 import os
+from functools import partial
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from riskframe.operators import models
 from riskframe.operators.models import ModelSettings
 from riskframe.plans import evaluation, scoring, training
 from riskframe.sources import intake
@@ -127,3 +130,13 @@ def test_evaluation_report_files(spark, small, tmp_path):
     text = "".join(open(os.path.join(out, "evaluation_report.md", p)).read()
                    for p in os.listdir(os.path.join(out, "evaluation_report.md")) if p.startswith("part"))
     assert "Threshold analysis" in text and "weighted avg" in text
+
+
+def test_fits_run_together_equal_fits_alone(spark):
+    # Small made-up vectors whose first number decides the label.
+    rows = [(f"c{i:03d}", i % 2, Vectors.dense([float(i % 2), float(i % 7)])) for i in range(80)]
+    train = spark.createDataFrame(rows, ["claim_id", "is_fraud", "features"])
+    weights = {"weighted": {0: 1.0, 1: 2.0}, "balanced": {0: 1.0, 1: 1.0}}
+    fits = [partial(models.fit_learner, name, train, models.ModelSettings(max_iter=2), weights) for name in ("gbt_weighted", "gbt_balanced")]
+    together = models.fit_together(spark, fits)
+    assert [m.toDebugString.split("\n", 1)[1] for m in together] == [fit().toDebugString.split("\n", 1)[1] for fit in fits]
