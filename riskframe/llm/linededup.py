@@ -22,18 +22,16 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
 
 
-def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, min_share: float = 1e-4,
-                         leading_tokens: int = 3, min_constant: float = 0.5, id_column: str = "doc_id",
-                         text_column: str = "text") -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, leading_tokens: int = 3,
+                         min_constant: float = 0.5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per input row: its id, ``n_lines``, ``n_dropped`` and the ``text`` that is left.
 
     A line is dropped, in every document, if its template occurs in at least ``min_documents``
-    documents and in ``min_share`` of all. At least ``min_constant`` of a template's tokens must be
+    documents, however many there are. At least ``min_constant`` of a template's tokens must be
     constant, so that short prose lines with a common start don't count as one template. Tokens are
     what single spaces separate. Blank lines always stay. Repeated rows count as one document. A
     null text stays null and has no lines. Other columns are ignored.
     """
-    least = max(min_documents, int(documents.count() * min_share))
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                             F.xxhash64(F.col(id_column), F.col(text_column)).alias("row_key"))
     line = F.col("line")
@@ -43,13 +41,14 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, min_shar
                                             F.substring_index(line, " ", leading_tokens)))
              .withColumn("line_key", F.xxhash64("line")))
     places = staged(lines.select("row_key", "leaf", "line_key"), "lines")
-    # Each leaf needs a fixed share of all documents, so there are at most (lines per document) / min_share.
-    leaves = F.broadcast(places.groupBy("leaf").count().where(F.col("count") >= least).select("leaf"))
-    variants = staged(lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "line_key").agg(
-        F.first("line").alias("line"), F.count("*").alias("n")), "line-variants")
+    # Lines are counted before any join, so a very common one is a single row there.
+    counts = places.groupBy("leaf", "line_key").agg(F.count("*").alias("n"))
+    leaves = counts.groupBy("leaf").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).select("leaf")
+    variants = staged(lines.select("line_key", "line").distinct().join(
+        counts.join(leaves, "leaf", "left_semi"), "line_key"), "line-variants")
     fields = variants.select("leaf", "line_key", "n", F.posexplode(F.split("line", " ")).alias("place", "token"))
     common = (fields.groupBy("leaf", "place", "token").agg(F.sum("n").alias("support"))
-              .where(F.col("support") >= least).withColumn("constant", F.xxhash64("place", "token")).drop("support"))
+              .where(F.col("support") >= min_documents).withColumn("constant", F.xxhash64("place", "token")).drop("support"))
     templates = (fields.join(common, ["leaf", "place", "token"], "left").groupBy("leaf", "line_key").agg(
         F.count("*").alias("size"), F.count("constant").alias("constants"),
         F.bit_xor("constant").alias("fields"))
@@ -57,7 +56,7 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, min_shar
         .select("line_key", F.xxhash64("leaf", "fields").alias("template")))
     found = staged(places.join(templates, "line_key").select("row_key", "line_key", "template").distinct(), "line-templates")
     recurring = (found.select("template", "row_key").distinct().groupBy("template").count()
-                 .where(F.col("count") >= least).select("template"))
+                 .where(F.col("count") >= min_documents).select("template"))
     dropped = (found.join(recurring, "template", "left_semi").groupBy("row_key").agg(F.collect_set("line_key").alias("gone")))
     all_lines = F.split("text", "\n")
     left = F.filter(all_lines, lambda x: ~F.array_contains("gone", F.xxhash64(_trimmed(_masked(x)))))

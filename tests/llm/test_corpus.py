@@ -216,6 +216,11 @@ def test_recurring_lines(spark, docs, none):
     assert linededup.drop_recurring_lines(none).count() == 0
 
 
+def test_lines_recur_from_the_same_count_in_a_large_corpus(spark):
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 15, "All rights reserved.").alias("text"))
+    assert linededup.drop_recurring_lines(docs).where("n_dropped = 1").count() == 15
+
+
 def test_word_blocks_keep_words_whole():
     data = LONG.encode()
     parts = list(words.blocks(data, 1000))
