@@ -19,7 +19,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the lines whose template recurs in ten or more of them."""
+    """Documents without the lines whose template recurs in ten or more of them, or long lines in two."""
     return linededup.drop_recurring_lines(table(spark, data_dir, "documents"))
 
 

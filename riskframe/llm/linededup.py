@@ -4,6 +4,7 @@ Lines are parsed like log messages, by a tree of fixed depth: first by their num
 then by their leading tokens; runs of digits count as one wildcard. In a leaf, a token that few
 lines share at its place is a variable field and becomes a wildcard too. What is left is the
 line's template. A template that recurs in many documents is boilerplate, and its lines go.
+A long line is hardly repeated by chance, so it goes as soon as two different texts share it.
 """
 
 from __future__ import annotations
@@ -23,24 +24,28 @@ def _trimmed(line: Column) -> Column:
 
 
 def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, leading_tokens: int = 3,
-                         min_constant: float = 0.5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                         min_constant: float = 0.5, long_tokens: int = 50, id_column: str = "doc_id",
+                         text_column: str = "text") -> DataFrame:
     """One row per input row: its id, ``n_lines``, ``n_dropped`` and the ``text`` that is left.
 
     A line is dropped, in every document, if its template occurs in at least ``min_documents``
     documents, however many there are. At least ``min_constant`` of a template's tokens must be
-    constant, so that short prose lines with a common start don't count as one template. Tokens are
-    what single spaces separate. Blank lines always stay. Repeated rows count as one document. A
-    null text stays null and has no lines. Other columns are ignored.
+    constant, so that short prose lines with a common start don't count as one template. A line of
+    more than ``long_tokens`` tokens is also dropped if two documents with different texts have it;
+    copies of one text are no evidence. Tokens are what single spaces separate. Blank lines always
+    stay. Repeated rows count as one document. A null text stays null and has no lines. Other
+    columns are ignored.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                             F.xxhash64(F.col(id_column), F.col(text_column)).alias("row_key"))
     line = F.col("line")
-    lines = (rows.select("row_key", F.explode(F.array_distinct(F.split(_masked(F.col("text")), "\n"))).alias("line"))
-             .select("row_key", _trimmed(line).alias("line")).where(line != "")
-             .withColumn("leaf", F.xxhash64(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))),
-                                            F.substring_index(line, " ", leading_tokens)))
+    spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+    lines = (rows.select("row_key", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split(_masked(F.col("text")), "\n"))).alias("line"))
+             .select("row_key", "text_key", _trimmed(line).alias("line")).where(line != "")
+             .withColumn("leaf", F.xxhash64(spaces, F.substring_index(line, " ", leading_tokens)))
+             .withColumn("long_in", F.when(spaces >= long_tokens, F.col("text_key")))
              .withColumn("line_key", F.xxhash64("line")))
-    places = staged(lines.select("row_key", "leaf", "line_key"), "lines")
+    places = staged(lines.select("row_key", "leaf", "line_key", "long_in"), "lines")
     # Lines are counted before any join, so a very common one is a single row there.
     counts = places.groupBy("leaf", "line_key").agg(F.count("*").alias("n"))
     leaves = counts.groupBy("leaf").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).select("leaf")
@@ -57,7 +62,11 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, leading_
     found = staged(places.join(templates, "line_key").select("row_key", "line_key", "template").distinct(), "line-templates")
     recurring = (found.select("template", "row_key").distinct().groupBy("template").count()
                  .where(F.col("count") >= min_documents).select("template"))
-    dropped = (found.join(recurring, "template", "left_semi").groupBy("row_key").agg(F.collect_set("line_key").alias("gone")))
+    long_places = places.where("long_in is not null")
+    shared = long_places.groupBy("line_key").agg(F.min("long_in").alias("one"), F.max("long_in").alias("other")).where("one < other")
+    dropped = (found.join(recurring, "template", "left_semi").select("row_key", "line_key")
+               .union(long_places.join(shared, "line_key", "left_semi").select("row_key", "line_key"))
+               .groupBy("row_key").agg(F.collect_set("line_key").alias("gone")))
     all_lines = F.split("text", "\n")
     left = F.filter(all_lines, lambda x: ~F.array_contains("gone", F.xxhash64(_trimmed(_masked(x)))))
     cut = F.when(F.col("gone").isNotNull(), left)

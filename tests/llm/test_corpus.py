@@ -221,6 +221,13 @@ def test_lines_recur_from_the_same_count_in_a_large_corpus(spark):
     assert linededup.drop_recurring_lines(docs).where("n_dropped = 1").count() == 15
 
 
+def test_long_lines_recur_from_two_different_texts(spark):
+    passage, copied = (" ".join(f"{start}{a}{b}" for a in "abcdefgh" for b in "abcdefgh") for start in "xy")
+    texts = [f"{passage}\nOwn words.", f"Other words.\n{passage}", f"{copied}\nShort line.", f"{copied}\nShort line.", "Short line.\nThe end."]
+    got = linededup.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == ["Own words.", "Other words.", *texts[2:]]
+
+
 def test_word_blocks_keep_words_whole():
     data = LONG.encode()
     parts = list(words.blocks(data, 1000))
