@@ -1,9 +1,9 @@
 """Boilerplate lines found by their log template.
 
 Lines are parsed like log messages, by a tree of fixed depth: first by their number of tokens,
-then by their leading tokens; runs of digits count as one wildcard. In a leaf, a token that few
-lines share at its place is a variable field and becomes a wildcard too. What is left is the
-line's template. A template that recurs in many documents is boilerplate, and its lines go.
+then by their leading tokens; every token with a digit counts as one wildcard. In a leaf, a token
+that few lines share at its place is a variable field and becomes a wildcard too. What is left is
+the line's template. A template that recurs in many documents is boilerplate, and its lines go.
 A long line is hardly repeated by chance, so it goes as soon as two different texts share it.
 """
 
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.storage import staged
 
+# Tried only where a token starts and never backtracks, so its time is linear in long tokens too.
+WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+
 
 def _masked(text: Column) -> Column:
-    return F.regexp_replace(text, "[0-9]+", "*")
+    return F.regexp_replace(text, WITH_DIGIT, "*")
 
 
 def _trimmed(line: Column) -> Column:

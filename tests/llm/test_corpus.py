@@ -228,6 +228,13 @@ def test_long_lines_recur_from_two_different_texts(spark):
     assert [r.text for r in got] == ["Own words.", "Other words.", *texts[2:]]
 
 
+def test_lines_that_start_with_an_id_share_a_template(spark):
+    # Made-up log lines: the ids differ in letters and digits.
+    rows = [(i, f"user-{a}7{b}{i} logged in\nKept {a}{b}") for i, (a, b) in enumerate(zip("abcdefghijkl", "mnopqrstuvwx"))]
+    got = linededup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 12 and all(r.n_dropped == 1 and r.text.startswith("Kept") for r in got)
+
+
 def test_word_blocks_keep_words_whole():
     data = LONG.encode()
     parts = list(words.blocks(data, 1000))
