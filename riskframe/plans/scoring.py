@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import scoring
-from riskframe.plans.training import LIGHT_SETTINGS, Bundle, ensure_bundle, path_exists, write_text, _fs
+from riskframe.plans.training import FULL_SETTINGS, Bundle, ensure_bundle, path_exists, write_text, _fs
 from riskframe.session import materialize, scratch_path
 from riskframe.sources import intake
 from riskframe.sources.tables import CLAIM_COLUMNS
@@ -62,7 +62,7 @@ def score_claim_batch(spark: SparkSession, data_dir: str, model_dir: str | None
 
     Without ``output_path`` they go to a new folder under the shared checkpoint folder.
     """
-    bundle = Bundle(spark, model_dir or ensure_bundle(spark, data_dir, LIGHT_SETTINGS))
+    bundle = Bundle(spark, model_dir or ensure_bundle(spark, data_dir, FULL_SETTINGS))
     preds = predict(line_vectors(intake.ingest(intake.read_intake(spark, data_dir)), bundle), bundle, model_name, threshold)
     path = output_path or scratch_path(spark, "scoring", f"batch-{uuid.uuid4().hex}.parquet")
     write_predictions(preds, path)
@@ -108,7 +108,7 @@ def score_intake_resumable(spark: SparkSession, data_dir: str, output_dir: str |
     stop at any point loses nothing and scores nothing twice. The model inputs of all batches still
     to score are prepared together. Other models or thresholds have an output of their own.
     """
-    model_dir = model_dir or ensure_bundle(spark, data_dir, LIGHT_SETTINGS)
+    model_dir = model_dir or ensure_bundle(spark, data_dir, FULL_SETTINGS)
     run = f"{os.path.abspath(data_dir)}|{model_dir}|{model_name}|{threshold}"
     out = output_dir or scratch_path(spark, "scoring", "resumable", hashlib.sha1(run.encode()).hexdigest()[:16])
     bundle = Bundle(spark, model_dir)

@@ -182,11 +182,11 @@ def stream_score_claims(spark: SparkSession, data_dir: str, folder: str | None =
     Lines already scored in an earlier epoch are skipped, so a re-sent line is scored once.
     """
     from riskframe.plans.scoring import OUTPUT_COLUMNS, line_vectors, predict
-    from riskframe.plans.training import LIGHT_SETTINGS, Bundle, ensure_bundle
+    from riskframe.plans.training import FULL_SETTINGS, Bundle, ensure_bundle
     from riskframe.sources import intake
 
     folder = folder or stream_folder(spark, "score_claims", data_dir)
-    bundle = Bundle(spark, model_dir or ensure_bundle(spark, data_dir, LIGHT_SETTINGS))
+    bundle = Bundle(spark, model_dir or ensure_bundle(spark, data_dir, FULL_SETTINGS))
     out_schema = ("batch_id bigint, line_no bigint, claim_id string, fraud_probability double, "
                   "fraud_prediction int, risk_category string, _epoch long")
 

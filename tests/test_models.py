@@ -1,3 +1,4 @@
+import inspect
 import os
 from functools import partial
 
@@ -19,6 +20,22 @@ def bundle_dir(spark, small):
     return training.ensure_bundle(spark, small, FAST)
 
 
+def test_jobs_train_the_full_configuration_by_default(monkeypatch):
+    jobs = [training.train_gbt_weighted, training.train_gbt_deep, training.train_gbt_balanced, training.oof_predictions,
+            training.stacking_ensemble, training.train_fraud_ensemble, training.validation_curve,
+            training.feature_importance, training.model_roundtrip, training.tune_hyperparameters]
+    assert {inspect.signature(job).parameters["settings"].default.max_iter for job in jobs} == {500}
+    search = inspect.signature(training.tune_hyperparameters).parameters
+    assert (search["n_trials"].default, search["timeout"].default, search["space"].default["max_iter"]) == (100, 3600, (100, 1000))
+    used = []
+    for module in (training, scoring):
+        monkeypatch.setattr(module, "ensure_bundle", lambda spark, data_dir, settings: used.append(settings.max_iter) or 1 / 0)
+    for job in (scoring.score_claim_batch, scoring.score_intake_resumable, partial(streams.stream_score_claims, folder="stream")):
+        with pytest.raises(ZeroDivisionError):
+            job(None, "claims")
+    assert used == [500] * 3
+
+
 def test_bundle_and_scores(spark, small, bundle_dir):
     b = training.Bundle(spark, bundle_dir)
     test = b.vectors("test")
