@@ -52,7 +52,7 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, leading_
     # Lines are counted before any join, so a very common one is a single row there.
     counts = places.groupBy("leaf", "line_key").agg(F.count("*").alias("n"))
     leaves = counts.groupBy("leaf").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).select("leaf")
-    variants = staged(lines.select("line_key", "line").distinct().join(
+    variants = staged(lines.groupBy("line_key").agg(F.first("line").alias("line")).join(
         counts.join(leaves, "leaf", "left_semi"), "line_key"), "line-variants")
     fields = variants.select("leaf", "line_key", "n", F.posexplode(F.split("line", " ")).alias("place", "token"))
     common = (fields.groupBy("leaf", "place", "token").agg(F.sum("n").alias("support"))
