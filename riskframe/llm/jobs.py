@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import (decontaminate, exactdedup, linededup, mixing, simhash, tokencounts, tokenfiles, toxicity,
-                           urlfilter, warc)
+from riskframe.llm import (bytepairs, decontaminate, exactdedup, linededup, mixing, periodicruns, simhash, tokencounts,
+                           tokenfiles, toxicity, urlfilter, warc, whitening)
 from riskframe.llm.storage import fresh_folder
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -82,3 +82,29 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and report each one as read back."""
     return tokenfiles.token_documents(table(spark, data_dir, "documents")).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents with a multilingual byte-level vocabulary, decode the ids, and report digests of both."""
+    ranks = bytepairs.read_ranks()
+    encoded = bytepairs.encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2(bytepairs.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading components, each scaled to unit variance."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """The periodic runs of each document: their number, the one with most periods, and digests of
+    all runs and of the text with one period of each left."""
+    found = documents.select("doc_id", periodicruns.find_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    best = F.col("strongest")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return periodicruns.with_strongest_run(found).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"),
+        best["period"].alias("period"), F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
