@@ -18,19 +18,19 @@ from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 #: Contractions, letters, digits and other characters with a space before them, and white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
 BUCKETS = 1 << 13
 #: A fold copies the word at each merge; longer words are merged with a queue instead.
-FOLDED_CHARS = 500
+FOLDED_BYTES = 500
 
 
 def read_ranks(path: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> dict[bytes, int]:
@@ -140,75 +140,92 @@ def word_ids(word: Column, ranks: Column) -> Column:
 
 
 def frequent_words(documents: DataFrame, text_column: str, ranks: Column, entries: int, sample_documents: int,
-                   seed: int = 42) -> dict[str, bytes]:
-    """Ids, as 32-bit integers, of the most frequent words in about ``sample_documents`` documents.
+                   seed: int = 42) -> pa.Table:
+    """The most frequent words in about ``sample_documents`` documents (column ``word``) with their ``ids``.
 
     It only spares work: ids are the same with any table, an empty one included."""
     share = min(1.0, sample_documents / max(1, documents.count()))
     words = (documents.select(F.col(text_column).alias("text")).sample(share, seed=seed)
              .select(F.explode(split_words(F.col("text"))).alias("word")).where(F.length("word") < 50)
              .groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(entries))
-    found = words.select("word", _let(ranks, lambda r: word_ids(F.col("word"), r)).alias("ids")).toArrow()
-    ends = np.cumsum(pc.list_value_length(found["ids"]).to_numpy()) * 4
-    data = found["ids"].combine_chunks().flatten().to_numpy().astype("<i4").tobytes()
-    return {word: data[a:b] for word, a, b in zip(found["word"].to_pylist(), [0, *ends.tolist()], ends.tolist())}
+    return words.select("word", _let(ranks, lambda r: word_ids(F.col("word"), r)).alias("ids")).toArrow().combine_chunks()
+
+
+def _lists(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """Join the slices of ``values`` with these starts and sizes; list i holds slices ends[i] to ends[i + 1]."""
+    stops = np.concatenate([[0], np.cumsum(sizes)])
+    joined = values[np.arange(stops[-1]) + np.repeat(starts - stops[:-1], sizes)]
+    return pa.ListArray.from_arrays(stops[ends].astype(np.int32), joined)
+
+
+def _list_ends(lists: pa.ListArray) -> np.ndarray:
+    return lists.offsets.to_numpy() - lists.offsets[0].as_py()
+
+
+def _look_up(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, the words of each text, by the ids of known words, with -1, -2, ... in
+    place of the first, second, ... distinct unknown word, and by the unknown words."""
+    ranks, table = shared.value
+    known_words, known_ids = (table[c].combine_chunks() for c in ("word", "ids"))
+    for batch in batches:
+        *kept, texts = batch.columns
+        ends, words = _list_ends(texts), texts.flatten()
+        at = pc.fill_null(pc.index_in(words, value_set=known_words), -1).to_numpy().astype(np.int64)
+        holes = np.flatnonzero(at < 0)
+        unknown = words.take(pa.array(holes)).dictionary_encode()
+        distinct, code = unknown.dictionary, unknown.indices.to_numpy().astype(np.int64)
+        is_long = pc.greater(pc.binary_length(distinct), FOLDED_BYTES).to_numpy(zero_copy_only=False)
+        long = [merge_with_queue(distinct[n].as_py().encode(), ranks) for n in np.flatnonzero(is_long).tolist()]
+        lists = [known_ids, pa.array(long, known_ids.type)]
+        sizes = np.concatenate([pc.list_value_length(ids).to_numpy(zero_copy_only=False) for ids in lists]).astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        at[holes] = np.where(is_long, len(known_ids) + np.cumsum(is_long) - 1, -1)[code]
+        short = at[holes] < 0
+        row = np.searchsorted(ends, holes[short], "right") - 1
+        asked, which = np.unique(row * len(distinct) + code[short], return_inverse=True)
+        first = np.searchsorted(asked, np.arange(len(ends)) * len(distinct))  # of each text's unknown words
+        values = np.concatenate([*(ids.flatten().to_numpy() for ids in lists), first[row] - which - 1]).astype(np.int32)
+        word_starts, word_sizes = starts[at] if len(starts) else np.zeros(len(at), np.int64), np.ones(len(at), np.int64)
+        word_sizes[at >= 0] = sizes[at[at >= 0]]
+        word_starts[at < 0] = len(values) - len(which) + np.arange(len(which))
+        missing = pa.ListArray.from_arrays(first.astype(np.int32), distinct.take(pa.array(asked % max(1, len(distinct)))))
+        yield pa.RecordBatch.from_arrays([*kept, _lists(values, word_starts, word_sizes, ends), missing],
+                                         [*batch.schema.names[:-1], "_known", "_missing"])
 
 
 def _fill_in(batches: Iterator[pa.RecordBatch], ids_column: str) -> Iterator[pa.RecordBatch]:
-    """Replace the last two columns, ids with holes (-1, -2, ...) and the ids for these, by whole lists of ids."""
+    """Replace the last two columns, ids with holes and the ids for these, by whole lists of ids."""
     for batch in batches:
         *kept, known, encoded = batch.columns
-        ends = np.cumsum([0, *pc.binary_length(known).to_pylist()]) // 4
-        ids = np.frombuffer(b"".join(known.to_pylist()), "<i4")
+        ends, ids, words = _list_ends(known), known.flatten().to_numpy(), encoded.flatten()
         holes = np.flatnonzero(ids < 0)
-        row = np.searchsorted(ends, holes, "right") - 1
-        word = encoded.offsets.to_numpy()[row] - encoded.offsets[0].as_py() - 1 - ids[holes]
-        words = encoded.flatten()
-        lengths = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-        sizes = np.ones(len(ids), np.int64)
-        sizes[holes] = lengths[word]
-        whole = np.repeat(ids, sizes)
-        starts = np.cumsum([0, *lengths])[word]
-        within = np.arange(sizes[holes].sum()) - np.repeat(np.cumsum(sizes[holes]) - sizes[holes], sizes[holes])
-        whole[np.repeat(ids < 0, sizes)] = words.flatten().to_numpy()[np.repeat(starts, sizes[holes]) + within]
-        offsets = np.concatenate([[0], np.cumsum(sizes)])[ends]
-        yield pa.RecordBatch.from_arrays([*kept, pa.ListArray.from_arrays(offsets.astype(np.int32), whole)],
-                                         [*batch.schema.names[:-2], ids_column])
+        word = _list_ends(encoded)[np.searchsorted(ends, holes, "right") - 1] - 1 - ids[holes]
+        lengths = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        starts, sizes = np.arange(len(ids)), np.ones(len(ids), np.int64)
+        starts[holes], sizes[holes] = len(ids) + (np.cumsum(lengths) - lengths)[word], lengths[word]
+        whole = _lists(np.concatenate([ids, words.flatten().to_numpy()]).astype(np.int32), starts, sizes, ends)
+        yield pa.RecordBatch.from_arrays([*kept, whole], [*batch.schema.names[:-2], ids_column])
 
 
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], text_column: str = "text", ids_column: str = "ids",
-                 frequent_entries: int = 400_000, sample_documents: int = 40_000) -> DataFrame:
+                 frequent_entries: int = 300_000, sample_documents: int = 40_000) -> DataFrame:
     """``documents`` with the token ids of each text, as the tokenizer library for such ranks gives them.
 
     Frequent words are looked up in a table of fixed size that was encoded beforehand; the other
     distinct words of a document are encoded in place. Special tokens have no meaning here: their
     strings are ordinary text. Null and empty texts have no ids. Repeated rows and further columns
-    stay; a column called ``ids_column`` is replaced.
+    stay; a column called ``ids_column`` is replaced, even the text itself.
     """
     rank_map = _literal_map({token.decode("latin-1"): n for token, n in ranks.items()}, "int")
     shared = documents.sparkSession.sparkContext.broadcast(
         (ranks, frequent_words(documents, text_column, rank_map, frequent_entries, sample_documents)))
-
-    @F.pandas_udf("known binary, missing array<string>")
-    def look_up(texts: pd.Series) -> pd.DataFrame:
-        """Ids of known words, with -1, -2, ... for the first, second, ... missing word."""
-        table, rows = shared.value[1], []
-        for words in texts:
-            found = list(map(table.get, words))
-            missing = {w: None for w, ids in zip(words, found) if ids is None} if None in found else {}
-            long = {w: np.asarray(merge_with_queue(w.encode(), shared.value[0]), "<i4").tobytes()
-                    for w in missing if len(w) > FOLDED_CHARS}
-            missing = [w for w in missing if w not in long]
-            holes = long | {w: (-1 - n).to_bytes(4, "little", signed=True) for n, w in enumerate(missing)}
-            rows.append((b"".join([holes[w] if ids is None else ids for w, ids in zip(words, found)] if holes else found), missing))
-        return pd.DataFrame(rows, columns=["known", "missing"])
-
-    words = split_words(F.coalesce(F.col(text_column), F.lit("")))
-    encoded = _let(rank_map, lambda r: F.transform("_found.missing", lambda word: word_ids(word, r)))
-    kept = documents.drop(ids_column)
-    result = StructType([*kept.schema.fields, StructField(ids_column, ArrayType(IntegerType()))])
-    return (kept.withColumn("_found", look_up(words)).select(*kept.columns, F.col("_found.known").alias("_known"), encoded.alias("_encoded"))
-            .mapInArrow(partial(_fill_in, ids_column=ids_column), result))
+    columns = [c for c in documents.columns if c != ids_column]
+    fields = [documents.schema[c] for c in columns]
+    found = StructType([*fields, StructField("_known", ArrayType(IntegerType())), StructField("_missing", ArrayType(StringType()))])
+    encoded = _let(rank_map, lambda r: F.transform("_missing", lambda word: word_ids(word, r)))
+    return (documents.select(*columns, split_words(F.coalesce(F.col(text_column), F.lit(""))).alias("_words"))
+            .mapInArrow(partial(_look_up, shared=shared), found).select(*columns, "_known", encoded.alias("_encoded"))
+            .mapInArrow(partial(_fill_in, ids_column=ids_column), StructType([*fields, StructField(ids_column, ArrayType(IntegerType()))])))
 
 
 def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:

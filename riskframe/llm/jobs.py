@@ -87,7 +87,8 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents with a multilingual byte-level vocabulary, decode the ids, and report digests of both."""
     ranks = bytepairs.read_ranks()
-    encoded = bytepairs.encode_texts(table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
+    documents = table(spark, data_dir, "documents").select("doc_id", F.col("text").alias("ids"))
+    encoded = bytepairs.encode_texts(documents, ranks, text_column="ids", ids_column="ids")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                           F.sha2(bytepairs.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
