@@ -148,7 +148,8 @@ def frequent_words(documents: DataFrame, text_column: str, ranks: Column, entrie
     words = (documents.select(F.col(text_column).alias("text")).sample(share, seed=seed)
              .select(F.explode(split_words(F.col("text"))).alias("word")).where(F.length("word") < 50)
              .groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(entries))
-    return words.select("word", _let(ranks, lambda r: word_ids(F.col("word"), r)).alias("ids")).toArrow().combine_chunks()
+    spread = words.repartition(documents.sparkSession.sparkContext.defaultParallelism, "word")
+    return spread.select("word", _let(ranks, lambda r: word_ids(F.col("word"), r)).alias("ids")).toArrow().combine_chunks()
 
 
 def _lists(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ends: np.ndarray) -> pa.ListArray:
@@ -162,12 +163,19 @@ def _list_ends(lists: pa.ListArray) -> np.ndarray:
     return lists.offsets.to_numpy() - lists.offsets[0].as_py()
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, as the arrays made for one are several times its size."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _look_up(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """Replace the last column, the words of each text, by the ids of known words, with -1, -2, ... in
     place of the first, second, ... distinct unknown word, and by the unknown words."""
     ranks, table = shared.value
     known_words, known_ids = (table[c].combine_chunks() for c in ("word", "ids"))
-    for batch in batches:
+    for batch in _parts(batches):
         *kept, texts = batch.columns
         ends, words = _list_ends(texts), texts.flatten()
         at = pc.fill_null(pc.index_in(words, value_set=known_words), -1).to_numpy().astype(np.int64)
@@ -195,7 +203,7 @@ def _look_up(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[p
 
 def _fill_in(batches: Iterator[pa.RecordBatch], ids_column: str) -> Iterator[pa.RecordBatch]:
     """Replace the last two columns, ids with holes and the ids for these, by whole lists of ids."""
-    for batch in batches:
+    for batch in _parts(batches):
         *kept, known, encoded = batch.columns
         ends, ids, words = _list_ends(known), known.flatten().to_numpy(), encoded.flatten()
         holes = np.flatnonzero(ids < 0)
