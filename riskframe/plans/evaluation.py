@@ -7,10 +7,13 @@ and claims without a label are left out.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators import metrics, sampling, scoring
+from riskframe.operators import calibration, metrics, sampling, scoring
+from riskframe.session import scratch_path
 from riskframe.sources.tables import (CLAIM_LABELS_CTE, CURRENT_CLAIMS_CTE, load_current_claims,
                                       read_scores, scored_with_labels)
 
@@ -43,6 +46,19 @@ def threshold_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_analysis(scored_with_labels(spark, data_dir), ["model_name"])
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Per model and logged score: its claims, the fraudulent ones, and the share of fraud that it stands for.
+
+    The steps are saved to ``output_path`` (a new folder under the shared checkpoint folder by
+    default); :func:`riskframe.operators.calibration.calibrated` applies them to new scores.
+    """
+    scored = scored_with_labels(spark, data_dir)
+    path = output_path or scratch_path(spark, "calibration", uuid.uuid4().hex)
+    calibration.fit_calibration(scored).write.mode("overwrite").parquet(path)
+    counted = scored.groupBy("model_name", "score").agg(F.count("*").alias("claims"), F.sum(F.col("is_fraud").cast("long")).alias("fraud_claims"))
+    return calibration.calibrated(counted, spark.read.parquet(path))
+
+
 def fold_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: str = "eval-folds") -> DataFrame:
     scored = scored_with_labels(spark, data_dir)
     return sampling.stratified_folds(scored, k, seed, groups=["model_name"], first=1)

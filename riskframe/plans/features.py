@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.exprs import floor_std
-from riskframe.operators import claim, interaction, network, provider, temporal
+from riskframe.operators import claim, influence, interaction, network, provider, temporal
 from riskframe.sources.tables import CURRENT_CLAIMS_CTE, load_current_claims
 
 
@@ -205,3 +205,8 @@ def conflicting_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """claim_ids left out of the current claims because records of their top version disagree."""
     from riskframe.sources.tables import conflicting_claims as conflicts, read_claims
     return conflicts(read_claims(spark, data_dir))
+
+
+def referral_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's pull in the referral network, for finding the centres of groups that refer among themselves."""
+    return influence.referral_influence(load_current_claims(spark, data_dir))

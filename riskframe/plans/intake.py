@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import provider
+from riskframe.operators import drift, provider
 from riskframe.session import scratch_path
 from riskframe.sources import intake
 from riskframe.sources.tables import CURRENT_CLAIMS_CTE, load_current_claims
@@ -135,3 +135,8 @@ FROM p, g"""
 def intake_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused distinct inbound lines with every raw field and the reason."""
     return intake.rejects(intake.read_intake(spark, data_dir))
+
+
+def intake_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of each inbound batch has drifted from the claim history."""
+    return drift.drift(load_current_claims(spark, data_dir), intake.ingest(intake.read_intake(spark, data_dir)))
