@@ -31,8 +31,9 @@ def test_calibration_equals_a_plain_fit(spark):
     steps = calibration.fit_calibration(scored)
     got = calibration.calibrated(scored.where("score is not null and is_fraud is not null"), steps).collect()
     assert len(got) == sum(map(len, sets.values()))
+    wanted = {model: plain_calibration(points) for model, points in sets.items()}
     for r in got:
-        assert r.calibrated_probability == pytest.approx(plain_calibration(sets[r.model_name])[r.score], abs=1e-12)
+        assert r.calibrated_probability == pytest.approx(wanted[r.model_name][r.score], abs=1e-12)
     new = spark.createDataFrame([("example", 0.0), ("example", 0.25), ("example", 7.0), ("other", 0.5), ("example", None)],
                                 "model_name string, score double")
     assert [r.calibrated_probability for r in calibration.calibrated(new, steps).orderBy("model_name", "score").collect()] == [None, 0.0, 0.5, 1.0, None]
