@@ -2,22 +2,22 @@
 
 Given rules decide the urls they fit. They also label those urls, and the rest is judged by what
 the labels say about urls that look alike. For each host the paths form a tree; segments that vary
-(they have digits, or few pages share them) become wildcards. Branches under one node whose
-blocked shares do not differ by more than chance are merged. A template is rejected if the
-smoothed share of blocked pages among its labelled ones is above one half.
+(they have digits, or few pages share them) become wildcards. Branches of different hosts are merged
+if they have the same template and take up a similar share of their host's pages, which is known for
+labelled and unlabelled ones. A merged branch is rejected if the smoothed share of blocked pages
+among its labelled ones is above one half.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.storage import staged
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-DEPTH = 4
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -42,48 +42,50 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 def _segments(path: Column) -> Column:
-    """The first path segments; those with digits are wildcards, and deeper ones are cut off."""
-    first = F.slice(F.split(F.btrim(path, F.lit("/")), "/+"), 1, DEPTH)
-    return F.transform(first, lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
+    """The path's segments; those with digits are wildcards."""
+    return F.transform(F.split(F.btrim(path, F.lit("/")), "/+"), lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
 
 
-def rejected_templates(labelled: DataFrame, min_share: float = 0.01, smoothing: float = 10.0, z: float = 1.96) -> DataFrame:
+def _templates(shapes: DataFrame, min_share: float) -> DataFrame:
+    """Add ``template``: going down level by level, segments that few pages of their branch share become wildcards."""
+    shapes = staged(shapes.withColumns({"template": F.col("segments"), "depth": F.size("segments")}), "url-shapes")
+    for level in range(shapes.agg(F.max("depth")).first()[0] or 0):
+        nodes = shapes.where(F.col("depth") > level).groupBy("host", "depth", F.slice("template", 1, level + 1).alias("node")).agg(F.sum("pages").alias("pages"))
+        branches = nodes.groupBy("host", "depth", F.slice("node", 1, level).alias("branch")).agg(F.sum("pages").alias("all_pages"))
+        rare = (nodes.withColumn("branch", F.slice("node", 1, level)).join(branches, ["host", "depth", "branch"])
+                .where(F.col("pages") < min_share * F.col("all_pages")).select("host", "depth", "node", F.lit(True).alias("rare")))
+        wild = F.transform("template", lambda s, n: F.when(n == level, F.lit("*")).otherwise(s))
+        shapes = staged(shapes.withColumn("node", F.slice("template", 1, level + 1)).join(rare, ["host", "depth", "node"], "left")
+                        .withColumn("template", F.when(F.col("rare"), wild).otherwise(F.col("template"))).drop("rare", "node"), "url-shapes")
+    return shapes
+
+
+def rejected_templates(labelled: DataFrame, min_share: float = 0.01, smoothing: float = 10.0, classes: int = 10) -> DataFrame:
     """Templates to reject, from rows (``host``, ``segments``, ``blocked``: 0, 1 or null).
 
     Returns (``host``, ``segments``), one row for each distinct pair whose template is rejected.
+    ``classes`` is the number of steps in which shares of a host's pages are told apart, on a scale on
+    which chance moves large and small shares alike.
     """
-    shapes = (labelled.groupBy("host", "segments").agg(
-        F.count("*").alias("pages"), F.count("blocked").alias("known"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
-        .withColumn("template", F.col("segments")))
-    for level in range(DEPTH):  # on each level, segments that few pages of the branch share
-        branch = Window.partitionBy("host", F.slice("template", 1, level), F.size("template"))
-        same = Window.partitionBy("host", F.slice("template", 1, level + 1), F.size("template"))
-        rare = F.sum("pages").over(same) < min_share * F.sum("pages").over(branch)
-        shapes = shapes.withColumn("rare", rare).withColumn("template", F.when(
-            F.col("rare"), F.transform("template", lambda s, n: F.when(n == level, F.lit("*")).otherwise(s))).otherwise(F.col("template")))
-    shapes = staged(shapes.drop("rare"), "url-shapes")
-    prior = shapes.agg((F.sum("bad") / F.sum("known")).alias("prior"))
-    branches = (shapes.groupBy("host", "template").agg(F.sum("known").alias("known"), F.sum("bad").alias("bad"))
-                .where("known > 0").withColumn("parent", F.slice("template", 1, F.greatest(F.size("template") - 2, F.lit(0))))
-                .withColumn("share", F.col("bad") / F.col("known")))
-    siblings = Window.partitionBy("host", "parent").orderBy("share", "template")
-    last_known, last_bad = F.lag("known").over(siblings), F.lag("bad").over(siblings)
-    pooled = (F.col("bad") + last_bad) / (F.col("known") + last_known)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("known") + 1 / last_known))
-    apart = F.coalesce(F.col("share") - last_bad / last_known > z * error, F.lit(False))
-    merged = branches.withColumn("apart", apart.cast("int")).withColumn("class", F.sum("apart").over(siblings))
-    together = Window.partitionBy("host", "parent", "class")
-    judged = (merged.withColumn("all_known", F.sum("known").over(together)).withColumn("all_bad", F.sum("bad").over(together))
-              .crossJoin(F.broadcast(prior))
-              .where((F.col("all_bad") + smoothing * F.col("prior")) / (F.col("all_known") + smoothing) > 0.5))
-    return shapes.join(judged.select("host", "template"), ["host", "template"], "left_semi").select("host", "segments")
+    shapes = _templates(labelled.groupBy("host", "segments").agg(
+        F.count("*").alias("pages"), F.count("blocked").alias("known"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad")), min_share)
+    hosts = shapes.groupBy("host").agg(F.sum("pages").alias("host_pages"))
+    share = F.asin(F.sqrt(F.col("pages") / F.col("host_pages"))) / F.asin(F.lit(1.0))
+    branches = (shapes.groupBy("host", "template").agg(*[F.sum(c).alias(c) for c in ("pages", "known", "bad")])
+                .join(hosts, "host").withColumn("class", F.floor(share * classes)))
+    totals = shapes.agg(F.sum("bad"), F.sum("known")).first()
+    prior = totals[0] / totals[1] if totals[1] else 0.0
+    judged = (branches.groupBy("template", "class").agg(F.sum("known").alias("known"), F.sum("bad").alias("bad"))
+              .where((F.col("known") > 0) & ((F.col("bad") + smoothing * prior) / (F.col("known") + smoothing) > 0.5)))
+    rejected = branches.join(judged, ["template", "class"], "left_semi").select("host", "template")
+    return shapes.join(rejected, ["host", "template"], "left_semi").select("host", "segments")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_column: str = "page_id",
                url_column: str = "url", **settings) -> DataFrame:
     """One row per input row: its id, ``host``, ``path``, ``rule`` (or null) and ``verdict``.
 
-    Urls that no rule fits and whose template has no labelled pages are allowed: there is no evidence
+    Urls that no rule fits are allowed if no similar branch has labelled pages: there is no evidence
     against them. Null and malformed urls have an empty host and path and are judged the same way.
     Other columns are ignored.
     """
