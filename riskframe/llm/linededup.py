@@ -32,48 +32,51 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 10, leading_
     """One row per input row: its id, ``n_lines``, ``n_dropped`` and the ``text`` that is left.
 
     A line is dropped, in every document, if its template occurs in at least ``min_documents``
-    documents, however many there are. At least ``min_constant`` of a template's tokens must be
-    constant, so that short prose lines with a common start don't count as one template. A line of
-    more than ``long_tokens`` tokens is also dropped if two documents with different texts have it;
-    copies of one text are no evidence. Tokens are what single spaces separate. Blank lines always
-    stay. Repeated rows count as one document. A null text stays null and has no lines. Other
-    columns are ignored.
+    different texts, however many there are. Wildcards tell nothing: at least one token must be
+    constant, and at least ``min_constant`` of those that are not wildcards, so that rows of numbers
+    and short prose lines with a common start don't count as one template. A line of more than
+    ``long_tokens`` tokens is also dropped if two different texts have it, digits included. Copies of
+    one text are no evidence. Tokens are what single spaces separate. Blank lines always stay.
+    Repeated rows are treated alike. A null text stays null and has no lines. Other columns are ignored.
     """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
-                            F.xxhash64(F.col(id_column), F.col(text_column)).alias("row_key"))
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_key"))
     line = F.col("line")
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    lines = (rows.select("row_key", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split(_masked(F.col("text")), "\n"))).alias("line"))
-             .select("row_key", "text_key", _trimmed(line).alias("line")).where(line != "")
+    lines = (rows.select("text_key", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
+             .select("text_key", "at", _trimmed(F.col("raw")).alias("raw")).where("raw != ''")
+             .select("text_key", "at", "raw", _masked(F.col("raw")).alias("line"))
              .withColumn("leaf", F.xxhash64(spaces, F.substring_index(line, " ", leading_tokens)))
-             .withColumn("long_in", F.when(spaces >= long_tokens, F.col("text_key")))
+             .withColumn("long_key", F.when(spaces >= long_tokens, F.xxhash64("raw")))
              .withColumn("line_key", F.xxhash64("line")))
-    places = staged(lines.select("row_key", "leaf", "line_key", "long_in"), "lines")
+    places = staged(lines.select("text_key", "at", "leaf", "line_key", "long_key").distinct(), "lines")
     # Lines are counted before any join, so a very common one is a single row there.
-    counts = places.groupBy("leaf", "line_key").agg(F.count("*").alias("n"))
+    counts = places.select("text_key", "leaf", "line_key").distinct().groupBy("leaf", "line_key").agg(F.count("*").alias("n"))
     leaves = counts.groupBy("leaf").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents).select("leaf")
     variants = staged(lines.groupBy("line_key").agg(F.first("line").alias("line")).join(
         counts.join(leaves, "leaf", "left_semi"), "line_key"), "line-variants")
     fields = variants.select("leaf", "line_key", "n", F.posexplode(F.split("line", " ")).alias("place", "token"))
     common = (fields.groupBy("leaf", "place", "token").agg(F.sum("n").alias("support"))
               .where(F.col("support") >= min_documents).withColumn("constant", F.xxhash64("place", "token")).drop("support"))
+    is_word = F.col("token") != "*"
     templates = (fields.join(common, ["leaf", "place", "token"], "left").groupBy("leaf", "line_key").agg(
-        F.count("*").alias("size"), F.count("constant").alias("constants"),
+        F.count_if(is_word).alias("words"), F.count_if(is_word & F.col("constant").isNotNull()).alias("constants"),
         F.bit_xor("constant").alias("fields"))
-        .where(F.col("constants") >= F.col("size") * min_constant)
+        .where((F.col("constants") > 0) & (F.col("constants") >= F.col("words") * min_constant))
         .select("line_key", F.xxhash64("leaf", "fields").alias("template")))
-    found = staged(places.join(templates, "line_key").select("row_key", "line_key", "template").distinct(), "line-templates")
-    recurring = (found.select("template", "row_key").distinct().groupBy("template").count()
+    found = staged(places.join(templates, "line_key").select("text_key", "at", "template"), "line-templates")
+    recurring = (found.select("template", "text_key").distinct().groupBy("template").count()
                  .where(F.col("count") >= min_documents).select("template"))
-    long_places = places.where("long_in is not null")
-    shared = long_places.groupBy("line_key").agg(F.min("long_in").alias("one"), F.max("long_in").alias("other")).where("one < other")
-    dropped = (found.join(recurring, "template", "left_semi").select("row_key", "line_key")
-               .union(long_places.join(shared, "line_key", "left_semi").select("row_key", "line_key"))
-               .groupBy("row_key").agg(F.collect_set("line_key").alias("gone")))
-    all_lines = F.split("text", "\n")
-    left = F.filter(all_lines, lambda x: ~F.array_contains("gone", F.xxhash64(_trimmed(_masked(x)))))
-    cut = F.when(F.col("gone").isNotNull(), left)
-    return (rows.join(dropped, "row_key", "left").withColumn("left", cut).select(
+    long_places = places.where("long_key is not null")
+    shared = long_places.groupBy("long_key").agg(F.min("text_key").alias("one"), F.max("text_key").alias("other")).where("one < other")
+    dropped = (found.join(recurring, "template", "left_semi").select("text_key", "at")
+               .union(long_places.join(shared, "long_key", "left_semi").select("text_key", "at"))
+               .groupBy("text_key").agg(F.sort_array(F.collect_set("at")).alias("gone")))
+    all_lines, gone = F.split("text", "\n"), F.col("gone")
+    # What lies between two dropped lines is cut out as one slice.
+    starts, stops = F.concat(F.array(F.lit(-1)), gone), F.concat(gone, F.array(F.size(all_lines)))
+    left = F.transform(F.array(all_lines), lambda whole: F.flatten(F.zip_with(
+        starts, stops, lambda a, b: F.slice(whole, a + 2, b - a - 1))))[0]
+    return (rows.join(dropped, "text_key", "left").select(
         F.col("id").alias(id_column), F.coalesce(F.size(all_lines), F.lit(0)).alias("n_lines"),
-        F.when(F.col("left").isNull(), F.lit(0)).otherwise(F.size(all_lines) - F.size("left")).alias("n_dropped"),
-        F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")).alias("text")))
+        F.coalesce(F.size("gone"), F.lit(0)).alias("n_dropped"),
+        F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text")))

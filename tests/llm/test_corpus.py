@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, odd ones included, against plain Python versions."""
 
 import hashlib
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -192,6 +193,17 @@ def test_url_templates_follow_labels(spark):
     rows = [("h.org", [kind, "*"], bad) for kind, bad in (("ads", 1), ("news", 0)) for _ in range(60)] + [("h.org", ["ads", "new"], None), ("h.org", ["blog", "*"], None)]
     labelled = spark.createDataFrame(rows, "host string, segments array<string>, blocked int")
     assert {tuple(r.segments) for r in urlfilter.rejected_templates(labelled).collect()} == {("ads", "*")}
+    assert {tuple(r.segments) for r in urlfilter.rejected_templates(labelled, min_share=0.05).collect()} == {("ads", "*"), ("ads", "new")}
+
+
+def test_unlabelled_branches_follow_similar_ones(spark):
+    deep = ["a", "b", "c", "d", "e"]
+    rows = [(host, [*deep, kind, "*"], bad if host == "h.net" else None) for host in ("h.net", "h.org") for kind, bad in (("ads", 1), ("news", 0))
+            for _ in range(30)] + [("other.org", [*deep, "ads", "*"], None)] + [("other.org", ["home"], None)] * 90
+    labelled = spark.createDataFrame(rows, "host string, segments array<string>, blocked int")
+    got = {(r.host, r.segments[-2]) for r in urlfilter.rejected_templates(labelled).collect()}
+    assert got == {("h.net", "ads"), ("h.org", "ads")}
+    assert urlfilter.rejected_templates(labelled.limit(0)).count() == 0
 
 
 def test_archives_round_trip(spark):
@@ -217,7 +229,8 @@ def test_recurring_lines(spark, docs, none):
 
 
 def test_lines_recur_from_the_same_count_in_a_large_corpus(spark):
-    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 15, "All rights reserved.").alias("text"))
+    own = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 15, F.concat(F.lit("All rights reserved.\n"), own)).alias("text"))
     assert linededup.drop_recurring_lines(docs).where("n_dropped = 1").count() == 15
 
 
@@ -228,6 +241,23 @@ def test_long_lines_recur_from_two_different_texts(spark):
     assert [r.text for r in got] == ["Own words.", "Other words.", *texts[2:]]
 
 
+def test_lines_without_evidence_stay(spark):
+    rng = random.Random(1)
+    numbers = lambda n: " ".join(str(rng.randrange(10 ** 6)) for _ in range(n))
+    texts = [numbers(4) for _ in range(12)] + [numbers(60) for _ in range(3)] + ["Three lines\nof one text\nin twelve copies"] * 12
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = linededup.drop_recurring_lines(docs).orderBy("doc_id").collect()
+    assert [r.text for r in got] == texts and not any(r.n_dropped for r in got)
+
+
+def test_documents_of_very_many_lines(spark):
+    lines = [f"{'stock' if n % 2 else 'own'} line" for n in range(80_000)]
+    docs = spark.range(12).select(F.col("id").alias("doc_id"), F.concat(
+        F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"), F.lit("\n" + "\n".join(lines) + "\n\nend")).alias("text"))
+    got = linededup.drop_recurring_lines(docs).select("n_lines", "n_dropped", F.length("text").alias("left")).collect()
+    assert {tuple(r) for r in got} == {(80_003, 80_001, 2), (80_003, 80_001, 3)}
+
+
 def test_lines_that_start_with_an_id_share_a_template(spark):
     # Made-up log lines: the ids differ in letters and digits.
     rows = [(i, f"user-{a}7{b}{i} logged in\nKept {a}{b}") for i, (a, b) in enumerate(zip("abcdefghijkl", "mnopqrstuvwx"))]
