@@ -156,3 +156,40 @@ m AS (SELECT specialty, avg(claim_amount) AS mu FROM current_claims
 SELECT claim_id, coalesce(mu, 0) AS specialty_mean_amount,
        coalesce((claim_amount - mu) / CASE WHEN mu = 0 THEN 1 ELSE mu END, 0) AS prov_specialty_deviation
 FROM current_claims c LEFT JOIN m USING (specialty)"""
+
+
+def provider_peer_volume(claims: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Per provider with a known patient: claims per patient against the median of its peers.
+
+    Peers share the provider's most frequent specialty and state (ties take the smallest text;
+    case and outer spaces aside), the provider itself included; an unknown one equals another.
+    """
+    pairs = provider_patient_pairs(claims) if pairs is None else pairs
+    volume = pairs.groupBy("provider_id").agg((F.sum("pair_claims") / F.count(F.lit(1))).alias("claims_per_patient"))
+    traits = ["specialty", "state"]
+    named = (claims.where(F.col("provider_id").isNotNull())
+             .select("provider_id", *[F.upper(F.trim(c)).alias(c) for c in traits])
+             .unpivot(["provider_id"], traits, "trait", "text").where(F.col("text").isNotNull())
+             .groupBy("provider_id", "trait", "text").agg((-F.count(F.lit(1))).alias("rarity")))
+    usual = named.groupBy("provider_id").agg(*[
+        F.min(F.when(F.col("trait") == c, F.struct("rarity", "text")))["text"].alias(c) for c in traits])
+    rows = volume.join(usual, "provider_id", "left").withColumn("_peers", F.to_json(F.struct(*traits)))
+    peers = (rows.groupBy("_peers").agg(F.count(F.lit(1)).alias("peer_providers"))
+             .join(exact_quantiles(rows, ["_peers"], "claims_per_patient", {"peer_median": 0.5}), "_peers"))
+    return rows.join(peers, "_peers").select(
+        "provider_id", *traits, "claims_per_patient", "peer_providers", "peer_median",
+        (F.col("claims_per_patient") / F.col("peer_median")).alias("relative_volume"))
+
+
+PROVIDER_PEER_VOLUME_SQL = CURRENT_CLAIMS_CTE + """,
+v AS (SELECT provider_id, count(*) / count(DISTINCT patient_id) AS claims_per_patient FROM current_claims
+      WHERE provider_id IS NOT NULL AND patient_id IS NOT NULL GROUP BY provider_id),
+sp AS (SELECT provider_id, upper(trim(specialty)) AS specialty FROM current_claims WHERE specialty IS NOT NULL
+       GROUP BY provider_id, upper(trim(specialty)) QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY count(*) DESC, upper(trim(specialty))) = 1),
+st AS (SELECT provider_id, upper(trim(state)) AS state FROM current_claims WHERE state IS NOT NULL
+       GROUP BY provider_id, upper(trim(state)) QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY count(*) DESC, upper(trim(state))) = 1),
+r AS (SELECT provider_id, specialty, state, claims_per_patient,
+             count(*) OVER (PARTITION BY specialty, state) AS peer_providers,
+             quantile_cont(claims_per_patient, 0.5) OVER (PARTITION BY specialty, state) AS peer_median
+      FROM v LEFT JOIN sp USING (provider_id) LEFT JOIN st USING (provider_id))
+SELECT *, claims_per_patient / peer_median AS relative_volume FROM r"""

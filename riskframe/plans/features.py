@@ -210,3 +210,23 @@ def conflicting_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def referral_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's pull in the referral network, for finding the centres of groups that refer among themselves."""
     return influence.referral_influence(load_current_claims(spark, data_dir))
+
+
+def provider_peer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims per patient of each provider against the median of its specialty and state."""
+    return provider.provider_peer_volume(load_current_claims(spark, data_dir))
+
+
+def out_of_network_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each provider's work is for patients who mostly see others."""
+    return network.out_of_network_share(load_current_claims(spark, data_dir))
+
+
+def geographic_outlier_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each claim's state is for its provider."""
+    return network.add_geographic_outlier_score(load_current_claims(spark, data_dir)).select("claim_id", "geographic_outlier_score")
+
+
+def pair_burst_windows(spark: SparkSession, data_dir: str, days: int = 30, min_claims: int = 3) -> DataFrame:
+    """Providers and patients with many claims in a short time, a sign of repeat billing."""
+    return temporal.pair_burst_windows(load_current_claims(spark, data_dir), days, min_claims)

@@ -28,6 +28,10 @@ CASES = [
     ("feature_crosses", features.feature_crosses, interaction.FEATURE_CROSSES_SQL, ["claim_id"]),
     ("amount_pair_features", features.amount_pair_features, claim.AMOUNT_PAIR_FEATURES_SQL, ["claim_id"]),
     ("amount_powers", features.amount_powers, claim.AMOUNT_POWERS_SQL, ["claim_id"]),
+    ("provider_peer_volume", features.provider_peer_volume, provider.PROVIDER_PEER_VOLUME_SQL, ["provider_id"]),
+    ("out_of_network_share", features.out_of_network_share, network.OUT_OF_NETWORK_SHARE_SQL, ["provider_id"]),
+    ("geographic_outlier_score", features.geographic_outlier_score, network.GEOGRAPHIC_OUTLIER_SCORE_SQL, ["claim_id"]),
+    ("pair_burst_windows", features.pair_burst_windows, temporal.PAIR_BURST_WINDOWS_SQL, ["provider_id", "patient_id"]),
     ("most_unusual_claims", features.most_unusual_claims, features.MOST_UNUSUAL_CLAIMS_SQL, ["rank"]),
 ]
 
