@@ -57,7 +57,8 @@ class ToxicityModel:
         return np.flatnonzero(held[1:])
 
     def score(self, text: str) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.intercept + self.weights[self.features(text)].sum(), -500, 500))))
+        log_odds = self.intercept + self.weights[self.features(text)].sum()
+        return float(np.exp(-np.logaddexp(0.0, -log_odds)))
 
 
 def slot_counts(labelled: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
           penalty: float = 1e-4, seed: int = 42) -> ToxicityModel:
     """Fit on at most about ``max_documents`` labelled documents, picked by a hash of their id.
 
-    Rows with a null id, label or text teach nothing. Raises ValueError unless both labels occur.
+    Rows with a null id, label or text teach nothing. Without documents of both labels there is nothing
+    to tell apart, and the model scores every text 0.
     """
     spark = documents.sparkSession
     labels = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).dropna().distinct()
@@ -90,7 +92,7 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
                   .repartition(max(1, spark.sparkContext.defaultParallelism)), "toxicity-sample")
     n = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     if not n.get(0) or not n.get(1):
-        raise ValueError("training needs documents of both labels")
+        return ToxicityModel(np.zeros(1 << SLOT_BITS, np.int32), np.zeros(0), float("-inf"))
     other, toxic = (F.col(c) + 1.0 for c in ("other", "toxic"))
     ratio = F.log(toxic / (n[1] + 2)) - F.log(other / (n[0] + 2))
     chosen = (slot_counts(rows).withColumn("ratio", ratio)

@@ -176,8 +176,9 @@ def test_toxicity_on_held_out_rows(spark, none):
     model = toxicity.train(rows.select("doc_id", "text"), rows.where("doc_id < 300").select("doc_id", "toxic"), features=300)
     got = rows.where("doc_id >= 300").select("toxic", toxicity.toxicity_score(F.col("text"), model, spark).alias("score"), "text").collect()
     assert all((r.score >= 0.3) == bool(r.toxic) for r in got if r.text) and all(0 <= r.score <= 1 for r in got)
-    with pytest.raises(ValueError):
-        toxicity.train(none, rows.select("doc_id", "toxic"))
+    for unlabelled in (toxicity.train(none, rows.select("doc_id", "toxic")),
+                       toxicity.train(rows.select("doc_id", "text"), rows.where("toxic = 1").select("doc_id", "toxic"))):
+        assert {r.score for r in rows.select(toxicity.toxicity_score(F.col("text"), unlabelled, spark).alias("score")).collect()} == {0.0}
 
 
 def test_url_verdicts(spark):
