@@ -4,7 +4,7 @@ Spark sums counts, totals and products of the distinct vectors; what reaches the
 size of one covariance matrix. There its spectrum is sliced: the signs in an LDL' factorisation of
 the matrix less a shift tell how many eigenvalues lie below the shift, which isolates each leading
 one. Rayleigh quotient iteration then finds it to full precision, and two more counts prove that
-it is the one with that number.
+it is the one with that number; if it is a neighbour instead, the search goes on in a narrower slice.
 """
 
 from __future__ import annotations
@@ -58,35 +58,38 @@ def leading_components(covariance: np.ndarray, most: int) -> tuple[np.ndarray, n
     starts = np.random.default_rng(0).standard_normal((size, size))
     for number in range(min(most, size)):
         below = size - 1 - number  # eigenvalues smaller than this one
-        low, high = -scale, scale * (1 + 1e-9) + close
-        while high - low > close:  # until (low, high) holds this eigenvalue alone, or only equal ones
-            middle = (low + high) / 2
-            if eigenvalues_below(diagonal, beside, middle) > below:
-                high = middle
-            else:
-                low = middle
-            alone = eigenvalues_below(diagonal, beside, high) - eigenvalues_below(diagonal, beside, low) == 1
-            if alone and high - low < 1e-3 * max(abs(low), close):
-                break
-        if high <= 2 * close:
-            break
-        vector, shift = starts[number] - vectors @ (vectors.T @ starts[number]), (low + high) / 2
-        for _ in range(12):
-            try:
-                vector = np.linalg.solve(covariance - shift * np.eye(size), vector)
-            except np.linalg.LinAlgError:  # the shift is an eigenvalue to the last bit
-                vector = np.linalg.solve(covariance - (shift + close) * np.eye(size), vector)
-            vector /= np.linalg.norm(vector)
-            vector -= vectors @ (vectors.T @ vector)
-            vector /= np.linalg.norm(vector)
-            quotient = float(vector @ covariance @ vector)
-            residual = np.linalg.norm(covariance @ vector - quotient * vector)
-            shift = min(max(quotient, low), high)
-            if residual <= close:
-                break
-        reach = 4 * close + residual
-        if not (eigenvalues_below(diagonal, beside, quotient - reach) <= below < eigenvalues_below(diagonal, beside, quotient + reach)):
-            raise ArithmeticError(f"component {number + 1} did not converge to the eigenvalue of that number")
+        low, high, width, found = -scale, scale * (1 + 1e-9) + close, 1e-3, False
+        while not found:
+            while high - low > close:  # until (low, high) holds this eigenvalue alone, or only equal ones
+                middle = (low + high) / 2
+                if eigenvalues_below(diagonal, beside, middle) > below:
+                    high = middle
+                else:
+                    low = middle
+                alone = eigenvalues_below(diagonal, beside, high) - eigenvalues_below(diagonal, beside, low) == 1
+                if alone and high - low < width * max(abs(low), close):
+                    break
+            if high <= 2 * close:
+                return np.asarray(values), vectors
+            vector, shift = starts[number] - vectors @ (vectors.T @ starts[number]), (low + high) / 2
+            for _ in range(12):
+                try:
+                    vector = np.linalg.solve(covariance - shift * np.eye(size), vector)
+                except np.linalg.LinAlgError:  # the shift is an eigenvalue to the last bit
+                    vector = np.linalg.solve(covariance - (shift + close) * np.eye(size), vector)
+                vector /= np.linalg.norm(vector)
+                vector -= vectors @ (vectors.T @ vector)
+                vector /= np.linalg.norm(vector)
+                quotient = float(vector @ covariance @ vector)
+                residual = np.linalg.norm(covariance @ vector - quotient * vector)
+                shift = min(max(quotient, low), high)
+                if residual <= close:
+                    break
+            reach = 4 * close + residual
+            found = eigenvalues_below(diagonal, beside, quotient - reach) <= below < eigenvalues_below(diagonal, beside, quotient + reach)
+            if not found and high - low <= close:
+                raise ArithmeticError(f"component {number + 1} did not converge to the eigenvalue of that number")
+            width /= 1000  # a neighbour just outside (low, high) can draw the iteration away from a wider interval
         values.append(quotient)
         vectors = np.column_stack([vectors, vector])
     return np.asarray(values), vectors

@@ -114,6 +114,17 @@ def test_leading_components_of_hard_matrices():
         assert np.allclose(matrix @ vectors, vectors * values, atol=1e-12)
 
 
+@pytest.mark.parametrize("seed", [4, 15, 118, 146, 278])
+def test_leading_components_with_close_neighbours(seed):
+    """Noise has eigenvalues so close together that an iteration can be drawn to the next one."""
+    draw = np.random.default_rng(seed)
+    size, rows = int(draw.choice([8, 20, 64])), int(draw.choice([500, 2000, 10000]))
+    matrix = np.cov(draw.standard_normal((rows, size)).T * 8, bias=True)
+    values, vectors = whitening.leading_components(matrix, 16)
+    assert np.allclose(values, np.linalg.eigvalsh(matrix)[::-1][:16], rtol=1e-12)
+    assert np.allclose(matrix @ vectors, vectors * values, atol=1e-10)
+
+
 def test_whitened_vectors(spark):
     rng = np.random.default_rng(2)
     good = (rng.standard_normal((200, 5)) * [5, 4, 3, 2, 1]).tolist()
