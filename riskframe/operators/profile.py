@@ -108,14 +108,22 @@ def _pair_corr(a: str, b: str):
 def correlation_matrix(claims: DataFrame, columns: Sequence[str] = tuple(PROFILE_COLUMNS)) -> DataFrame:
     """Pearson correlation of every ordered column pair over rows where both are present."""
     cols = [c for c in columns if c in claims.columns]
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    one = claims.agg(*[_pair_corr(a, b).alias(f"{a}|{b}") for a, b in pairs])
-    entries = []
-    for a, b in pairs:
-        entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"`{a}|{b}`").alias("correlation")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), F.col(f"`{a}|{b}`").alias("correlation")))
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.column_a", "e.column_b", "e.correlation")
+    n, steps = len(cols), len(cols) // 2 + 1
+    # Each claim gives one row per column, which has that column and the next half of them in a circle:
+    # every pair once, with few aggregates side by side.
+    ring = claims.select(F.stack(F.lit(n), *[x for i in range(n) for x in (
+        F.lit(i), *[F.col(cols[(i + k) % n]).cast("double") for k in range(steps)])]).alias("i", *[f"v{k}" for k in range(steps)]))
+    found = ring.groupBy("i").agg(*[_pair_corr("v0", f"v{k}").alias(f"r{k}") for k in range(steps)])
+    names = F.array(*[F.lit(c) for c in cols])
+    every = claims.sparkSession.range(n).select(F.col("id").cast("int").alias("i"))  # a table without claims has all pairs too
+    pairs = every.join(found, "i", "left").select("i", F.posexplode(F.array(*[f"r{k}" for k in range(steps)])).alias("k", "correlation")).select(
+        F.col("i").alias("a"), ((F.col("i") + F.col("k")) % n).alias("b"), "correlation")
+    if n % 2 == 0:  # opposite columns meet from both sides
+        pairs = pairs.where((F.col("a") < F.col("b")) | (F.abs(F.col("a") - F.col("b")) != n // 2))
+    both = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b"))).otherwise(
+        F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return pairs.select(F.explode(both).alias("p"), "correlation").select(
+        names[F.col("p.a")].alias("column_a"), names[F.col("p.b")].alias("column_b"), "correlation")
 
 
 def top_label_correlations(claims: DataFrame, label: str = "is_fraud", k: int = 10,

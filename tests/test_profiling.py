@@ -40,3 +40,21 @@ def test_quantiles_with_one_very_frequent_value(spark):
     got = exact_quantiles(rows, [], "v", {"low": 0.5, "high": 0.973}).first()
     values = [r.v for r in rows.collect()]
     assert np.allclose([got.low, got.high], np.quantile(values, [0.5, 0.973]), rtol=1e-12)
+
+
+@pytest.mark.parametrize("columns", [["a"], ["a", "b"], ["a", "b", "c"], ["a", "b", "c", "same"]])
+def test_correlations_of_any_number_of_columns(spark, columns):
+    from riskframe.operators.profile import correlation_matrix
+    rows = spark.createDataFrame([(1.0, 2.0, 5.0, 3.3), (2.0, 1.0, None, 3.3), (4.0, 7.0, 1.0, 3.3), (None, 3.0, 2.0, 3.3), (6.0, 5.5, 4.0, 3.3)],
+                                 "a double, b double, c double, same double")
+    got = {(r.column_a, r.column_b): r.correlation for r in correlation_matrix(rows, columns).collect()}
+    known = rows.toPandas().corr()
+    assert len(got) == len(columns) ** 2 == correlation_matrix(rows, columns).count()
+    assert [r.correlation for r in correlation_matrix(rows.limit(0), columns).collect()] == [None] * len(columns) ** 2
+    for (a, b), r in got.items():
+        assert r is None if "same" in (a, b) else r == pytest.approx(known.loc[a, b]) and r == got[b, a]
+
+
+def test_correlations_share_few_aggregates(spark, small, capsys):
+    pr.correlation_matrix(spark, small).explain()
+    assert capsys.readouterr().out.count("partial_") <= 15
