@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.operators import claim, interaction, network, provider, temporal
 from riskframe.plans import features
@@ -41,3 +42,19 @@ CASES = [
 def test_feature_job_matches_sql(spark, request, folder, name, job, sql, keys):
     path = request.getfixturevalue(folder)
     assert_frames_match(job(spark, path), sql, path, keys, rel=1e-9, abs_tol=1e-7)
+
+
+def test_claim_records_are_dealt_before_they_are_combined(spark, small, capsys):
+    history = tables.read_claims(spark, small)
+    tables.current_claims(history).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan.split("Exchange hashpartitioning")[1]
+    in_parts = tables.current_claims(history, 11)
+    assert in_parts.rdd.getNumPartitions() == 11 and in_parts.exceptAll(tables.current_claims(history)).count() == 0
+
+
+def test_large_claim_histories_are_dealt_to_more_parts(spark, small, monkeypatch):
+    path = tables.table_path(small, "claims")
+    assert tables._partitions_for(spark, path) is None
+    monkeypatch.setattr(tables, "BYTES_PER_PARTITION", 1000)
+    assert tables._partitions_for(spark, path) > int(spark.conf.get("spark.sql.shuffle.partitions"))
