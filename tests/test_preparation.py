@@ -118,3 +118,14 @@ def test_out_of_fold_target_encoding_ignores_own_label(spark):
     assert (ea["c0"] - 10 * g_a / 14) == pytest.approx(eb["c0"] - 10 * g_b / 14)
     # rows of fold 0 for provider A other than c0 are c3: its encoding excludes fold 0 as well
     assert ea["c3"] == pytest.approx((0 + 10 * g_a) / (4 + 10))
+
+
+def test_rows_without_a_level_spread_over_tasks(spark):
+    session = spark.newSession()
+    for name, value in {"autoBroadcastJoinThreshold": "-1", "adaptive.enabled": "false", "shuffle.partitions": "8"}.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    rows = session.range(8000).select("id", F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).alias("referrer"))
+    coded = prep.FrequencyEncoder(["referrer"]).fit(rows).transform(rows)
+    assert coded.where("referrer_freq_enc = 0").count() == 7200 and coded.where("referrer_freq_enc = 1 / 800").count() == 800
+    sizes = [r["count"] for r in coded.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2000
