@@ -6,6 +6,8 @@ claims and returns one DataFrame with a fixed schema.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -183,6 +185,7 @@ FROM r LEFT JOIN p USING (provider_id) WHERE rank <= 100"""
 
 
 APPROX_ACCURACY = 10000
+SKETCHES_PER_TASK = 4000
 
 
 def approx_provider_amount_quantiles(spark: SparkSession, data_dir: str,
@@ -196,9 +199,15 @@ def approx_provider_amount_quantiles(spark: SparkSession, data_dir: str,
 
 
 def approx_provider_distinct_patients(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct patients per provider from HyperLogLog++ sketches (relative error ``rsd``)."""
-    c = load_current_claims(spark, data_dir).where(F.col("provider_id").isNotNull())
-    return c.groupBy("provider_id").agg(F.approx_count_distinct("patient_id", rsd).alias("approx_patients"))
+    """Distinct patients per provider from HyperLogLog++ sketches (relative error ``rsd``).
+
+    A sketch takes about 13 kB from its first patient on, so each provider has one in one task only,
+    and the number of tasks grows with the providers.
+    """
+    c = load_current_claims(spark, data_dir).where(F.col("provider_id").isNotNull()).select("provider_id", "patient_id")
+    providers = c.agg(F.approx_count_distinct("provider_id")).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(providers / SKETCHES_PER_TASK))
+    return c.distinct().repartition(tasks, "provider_id").groupBy("provider_id").agg(F.approx_count_distinct("patient_id", rsd).alias("approx_patients"))
 
 
 def conflicting_claims(spark: SparkSession, data_dir: str) -> DataFrame:
