@@ -54,6 +54,17 @@ def test_edge_fixture_values(spark):
         assert got == pytest.approx(values, abs=1e-6), col
 
 
+def test_time_windows_carry_only_their_own_columns(spark, monkeypatch):
+    """Other columns of a claim are not shuffled for each window, and repeated claims stay as they are."""
+    from riskframe.operators import temporal
+    carried, windows = [], temporal.add_provider_time_features
+    monkeypatch.setattr(temporal, "add_provider_time_features", lambda c, *rest: carried.append(c.columns) or windows(c, *rest))
+    claims = _edge_claims(spark)
+    rows = interaction.build_feature_matrix(claims.unionByName(claims)).collect()
+    assert sorted(r.claim_id for r in rows) == sorted(2 * [f"c{i}" for i in range(1, 7)])
+    assert "diagnosis_code" not in carried[0]
+
+
 def test_rolling_amount_spans_blocks(spark):
     """Trailing means computed in small position blocks equal the one-block result."""
     from riskframe.operators import temporal
