@@ -123,6 +123,22 @@ def test_token_counts_and_files(spark, docs, none, monkeypatch):
     assert tokencounts.count_tokens(none).count() == tokenfiles.token_documents(none).count() == 0
 
 
+def test_words_are_met_once_with_any_punctuation(monkeypatch):
+    # Made-up texts with letters, marks and special strings in unusual places.
+    texts = ["word, word. word's 'tis word", "a  b\n\nc\x1cd e\u0301a naïve, слово! слово", "x1 1x ½x x½ aж жa a_b a’s l'été",
+             "end<|endoftext|>end <|endoftext|> end", "漢字word word漢字 ǅ ʯʰ Ѐ҂", " ", ""]
+    plain = Tokenizer.from_str(pieces.read_tokenizer())
+    encoder = pieces.PieceEncoder(pieces.read_tokenizer(), counts=False)
+    for text in texts:
+        assert encoder.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
+    assert " word" in encoder.known and " word," not in encoder.known
+    monkeypatch.setattr(pieces, "CACHE_PIECES", len(encoder.known))
+    monkeypatch.setattr(pieces, "KEPT_PIECES", 3)
+    first = list(encoder.known)[:3]
+    encoder.encode("another")
+    assert list(encoder.known) == [*first, "another"]
+
+
 def test_token_file_is_plain_zstandard_and_detects_damage(tmp_path):
     writer = tokenfiles.TokenFileWriter(open(tmp_path / "x", "wb"))
     for n in range(5):
