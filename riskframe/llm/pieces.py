@@ -116,18 +116,21 @@ class PieceEncoder:
 
     def encode(self, text: str):
         pieces = self.split(text)
-        found = list(map(self.known.get, pieces))
         try:
-            return self.combine(found)
-        except TypeError:  # some are None
-            values = self._ask(list({p: None for p, f in zip(pieces, found) if f is None}))
+            return self.combine(map(self.known.__getitem__, pieces))
+        except KeyError:
+            values = self._ask(list(set(pieces).difference(self.known)))
         if self.counts:
             values = {p: len(v) // 4 for p, v in values.items()}
-        if len(self.known) - len(self.frequent) + len(values) > CACHE_PIECES:
+        self.known.update(values)
+        result = self.combine(map(self.known.__getitem__, pieces))
+        if len(max(values, key=len)) > CACHED_CHARS:
+            for p in values:
+                if len(p) > CACHED_CHARS:
+                    del self.known[p]
+        if len(self.known) - len(self.frequent) > CACHE_PIECES:
             self.known = dict(islice(self.known.items(), len(self.frequent) + KEPT_PIECES))
-        self.known.update(values if len(max(values, key=len)) <= CACHED_CHARS else
-                          {p: v for p, v in values.items() if len(p) <= CACHED_CHARS})
-        return self.combine([values[p] if f is None else f for p, f in zip(pieces, found)])
+        return result
 
 
 _kept: dict[tuple, PieceEncoder] = {}

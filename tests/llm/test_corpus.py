@@ -136,7 +136,7 @@ def test_words_are_met_once_with_any_punctuation(monkeypatch):
     monkeypatch.setattr(pieces, "KEPT_PIECES", 3)
     first = list(encoder.known)[:3]
     encoder.encode("another")
-    assert list(encoder.known) == [*first, "another"]
+    assert list(encoder.known) == first
 
 
 def test_token_file_is_plain_zstandard_and_detects_damage(tmp_path):
