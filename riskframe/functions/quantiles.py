@@ -25,10 +25,12 @@ def _window(keys: Sequence[str]) -> Window:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    probs: dict[str, float], bins_per_unit: int = BINS_PER_UNIT) -> DataFrame:
+                    probs: dict[str, float], bins_per_unit: int = BINS_PER_UNIT, few_groups: bool = False) -> DataFrame:
     """Per group of ``keys``: one column per ``probs`` item (name -> p) over non-null ``value``.
 
-    Groups without a non-null value have no row; callers left-join the result.
+    Groups without a non-null value have no row; callers left-join the result. ``few_groups`` says that
+    the number of groups does not grow with the data: their bins are then sent to the rows, so that only
+    the rows of those bins are shuffled.
     """
     keys = list(keys)
     v = (df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v"))
@@ -53,6 +55,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     needed = reduce(lambda a, b: a | b,
                     [inside(lo) | inside(hi) for lo, hi in (bounds(p) for p in probs.values())])
     targets = counts.where(needed).select(*keys, "_bin", "_before", "_n")
+    if few_groups:
+        targets = F.broadcast(targets)
 
     # Equal values are counted before they are ordered, so a very frequent value is one row.
     chosen = (binned.join(targets, keys + ["_bin"], "inner")
@@ -80,4 +84,4 @@ def exact_quantiles_wide(df: DataFrame, columns: Sequence[str], probs: dict[str,
     """Quantiles of several columns at once, one row per column name."""
     long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [], list(columns), name_col, "_value")
-    return exact_quantiles(long, [name_col], "_value", probs)
+    return exact_quantiles(long, [name_col], "_value", probs, few_groups=True)

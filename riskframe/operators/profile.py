@@ -27,7 +27,7 @@ def describe_columns(claims: DataFrame, columns: Sequence[str] = tuple(PROFILE_C
     base = long.groupBy("column_name").agg(
         F.count("_value").alias("count"), F.avg("_value").alias("mean"),
         F.stddev_samp("_value").alias("std"), F.min("_value").alias("min"), F.max("_value").alias("max"))
-    q = exact_quantiles(long, ["column_name"], "_value", {"q25": 0.25, "median": 0.5, "q75": 0.75})
+    q = exact_quantiles(long, ["column_name"], "_value", {"q25": 0.25, "median": 0.5, "q75": 0.75}, few_groups=True)
     return base.join(q, "column_name", "left").select(
         "column_name", "count", "mean", "std", "min", "q25", "median", "q75", "max")
 
@@ -43,7 +43,7 @@ def amount_by_class(claims: DataFrame, column: str = "claim_amount", label: str
     lab = claims.where(F.col(label).isNotNull())
     base = lab.groupBy(label).agg(F.avg(column).alias("mean"), F.stddev_samp(column).alias("std"),
                                   F.min(column).cast("double").alias("min"), F.max(column).cast("double").alias("max"))
-    med = exact_quantiles(lab, [label], column, {"median": 0.5})
+    med = exact_quantiles(lab, [label], column, {"median": 0.5}, few_groups=True)
     return base.join(med, label, "left").select(F.col(label).cast("int").alias(label), "mean", "median", "std", "min", "max")
 
 
@@ -82,7 +82,7 @@ def box_stats(claims: DataFrame, measures: Sequence[str] = ("claim_amount", "ser
               label: str = "is_fraud") -> DataFrame:
     lab = claims.where(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("int"))
     long = _long(lab, measures, [label], "measure").where(F.col("_value").isNotNull())
-    q = exact_quantiles(long, ["measure", label], "_value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = exact_quantiles(long, ["measure", label], "_value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, few_groups=True)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     # One row per (measure, class): a table bounded by measures x classes, safe to broadcast.
     j = long.join(F.broadcast(q), ["measure", label], "inner")

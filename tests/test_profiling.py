@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.plans import profiling as pr
 from tests.conftest import assert_frames_match
@@ -34,7 +35,6 @@ def test_explore_report_has_every_section(spark, small):
 
 def test_quantiles_with_one_very_frequent_value(spark):
     import numpy as np
-    from pyspark.sql import functions as F
     from riskframe.functions.quantiles import exact_quantiles
     rows = spark.range(1000).select(F.when(F.col("id") < 950, 7.0).otherwise(7.0 + F.col("id") / 1e6).alias("v"))
     got = exact_quantiles(rows, [], "v", {"low": 0.5, "high": 0.973}).first()
@@ -58,3 +58,17 @@ def test_correlations_of_any_number_of_columns(spark, columns):
 def test_correlations_share_few_aggregates(spark, small, capsys):
     pr.correlation_matrix(spark, small).explain()
     assert capsys.readouterr().out.count("partial_") <= 15
+
+
+def test_quantiles_of_columns_do_not_shuffle_every_row(spark):
+    from riskframe.functions.quantiles import exact_quantiles_wide
+    rows = spark.range(1001).select(F.col("id").cast("double").alias("a"), (F.col("id") * 2.0).alias("b"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = exact_quantiles_wide(rows, ["a", "b"], {"median": 0.5, "high": 0.9})
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in found.collect()} == {("a", 500.0, 900.0), ("b", 1000.0, 1800.0)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
