@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.exprs import portable_hash, uniform
 from riskframe.functions.ordered import running_totals
 from riskframe.functions.quantiles import exact_quantiles_wide
-from riskframe.session import materialize
+from riskframe.session import materialize_wide
 from riskframe.sources.tables import NUMERIC_COLUMNS
 
 FEATURES = list(NUMERIC_COLUMNS)
@@ -144,25 +144,26 @@ def _visit(rows: DataFrame, visits: DataFrame, cols: Sequence[str], k: int) -> D
 def _neighbours(data: DataFrame, query_ids: DataFrame, k: int, cols: Sequence[str], reach: float) -> DataFrame:
     cols = list(cols)
     same_point = Window.partitionBy(*cols).orderBy("claim_id")
-    rows = materialize(data.where(~F.isnan(F.array_max(F.array(*cols))))
-                       .withColumn("_n", F.row_number().over(same_point)).where(F.col("_n") <= k + 1)
-                       .select(F.col("claim_id").alias("id"), *cols))
+    rows = materialize_wide(data.where(~F.isnan(F.array_max(F.array(*cols))))
+                            .withColumn("_n", F.row_number().over(same_point)).where(F.col("_n") <= k + 1)
+                            .select(F.col("claim_id").alias("id"), *cols))
     n = rows.count()
     depth = max(0, math.ceil(math.log2(max(n, 1) / BOX_ROWS)))
     depth = min(depth, int(math.log2(SAMPLE_ROWS / 16)))
     share = min(1.0, SAMPLE_ROWS / max(n, 1))
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).select(*cols).toPandas()
     boxes = Boxes.of_sample(sample.to_numpy(float), depth)
-    boxed = materialize(rows.withColumn("box", _box_column(boxes, cols)))
+    boxed = materialize_wide(rows.withColumn("box", _box_column(boxes, cols)))
     bounds = boxed.groupBy("box").agg(*[F.min(c).alias(f"low_{c}") for c in cols],
                                       *[F.max(c).alias(f"high_{c}") for c in cols]).toPandas()
     boxes = boxes.bounded(bounds["box"].to_numpy(int), bounds[[f"low_{c}" for c in cols]].to_numpy(float),
                           bounds[[f"high_{c}" for c in cols]].to_numpy(float))
 
-    queries = data.join(query_ids, "claim_id", "left_semi").select("claim_id", *cols)
+    given = query_ids if set(cols) <= set(query_ids.columns) else data.join(query_ids, "claim_id", "left_semi")
+    queries = given.select("claim_id", *cols)
     points = queries.groupBy(*cols).agg(F.min("claim_id").alias("id"))
     at_home = points.withColumn("box", _box_column(boxes, cols)).withColumn("reach", F.lit(float("inf")))
-    home = materialize(_visit(boxed, at_home, cols, k + 1))
+    home = materialize_wide(_visit(boxed, at_home, cols, k + 1))
     bound = home.groupBy("q_id").agg(F.when(F.count("*") > k, F.max("distance")).alias("reach"))
     bounded = (at_home.drop("reach").join(bound, at_home.id == bound.q_id, "left").drop("q_id")
                .withColumn("reach", F.coalesce("reach", F.lit(float("inf")))))
@@ -197,14 +198,15 @@ def approx_neighbours(data: DataFrame, query_ids: DataFrame, k: int = 5, cols: S
 def exact_neighbours(data: DataFrame, query_ids: DataFrame, k: int = 5,
                      cols: Sequence[str] = tuple(FEATURES)) -> DataFrame:
     """The ``k`` nearest other rows of ``data`` for each query id (ties by neighbour id), or all if
-    there are fewer. Rows with a coordinate that is not a number are no one's neighbours."""
+    there are fewer. Rows with a coordinate that is not a number are no one's neighbours.
+
+    Queries that bring their coordinates along are not looked up in ``data``, which spares a shuffle of it."""
     return _neighbours(data, query_ids, k, cols, 1.0)
 
 
 def minority_neighbours(points: DataFrame, k: int = 5, exact: bool = True) -> DataFrame:
     pos = points.where(F.col("is_fraud") == 1)
-    ids = pos.select("claim_id")
-    return exact_neighbours(pos, ids, k) if exact else approx_neighbours(pos, ids, k)
+    return exact_neighbours(pos, pos, k) if exact else approx_neighbours(pos, pos, k)
 
 
 def _interpolate(base: DataFrame, cols: Sequence[str], seed: str) -> DataFrame:
@@ -219,14 +221,16 @@ def _synthesize(points: DataFrame, quotas: DataFrame, neighbours: DataFrame, col
                 seed: str) -> DataFrame:
     """Expand each minority row into its quota of synthetic rows, pairing each with one of its
     neighbours chosen by a seeded draw."""
+    neighbours = materialize_wide(neighbours)
     counts = neighbours.groupBy("claim_id").agg(F.max("rank").alias("_nn"))
     rows = (quotas.where(F.col("_quota") > 0)
             .join(counts, "claim_id", "inner")
             .withColumn("_j", F.explode(F.sequence(F.lit(1), F.col("_quota"))))
             .withColumn("_syn_key", F.concat_ws("#", "claim_id", F.col("_j").cast("string"))))
     rows = rows.withColumn("rank", (F.pmod(portable_hash("_syn_key", f"{seed}-nn"), F.col("_nn")) + 1).cast("int"))
-    x = points.select("claim_id", *[F.col(c).alias(f"x_{c}") for c in cols])
-    y = points.select(F.col("claim_id").alias("neighbour_id"), *[F.col(c).alias(f"y_{c}") for c in cols])
+    minority = points.where(F.col("is_fraud") == 1)
+    x = minority.select("claim_id", *[F.col(c).alias(f"x_{c}") for c in cols])
+    y = minority.select(F.col("claim_id").alias("neighbour_id"), *[F.col(c).alias(f"y_{c}") for c in cols])
     j = rows.join(neighbours, ["claim_id", "rank"], "inner").join(x, "claim_id").join(y, "neighbour_id")
     return _interpolate(j, cols, seed)
 
@@ -264,11 +268,10 @@ def adasyn(points: DataFrame, ratio: float = 0.3, k: int = 5, seed: str = "adasy
     out = _originals(points, cols)
     if g <= 0 or p < 2:
         return out
-    pos_ids = points.where(F.col("is_fraud") == 1).select("claim_id")
-    around = exact_neighbours(points, pos_ids, k, cols)
+    around = exact_neighbours(points, points.where(F.col("is_fraud") == 1), k, cols)
     labels = points.select(F.col("claim_id").alias("neighbour_id"), F.col("is_fraud").alias("_nl"))
-    r = (around.join(labels, "neighbour_id").groupBy("claim_id")
-         .agg(F.avg(F.when(F.col("_nl") == 0, 1.0).otherwise(0.0)).alias("_r")))
+    r = materialize_wide(around.join(labels, "neighbour_id").groupBy("claim_id")
+                         .agg(F.avg(F.when(F.col("_nl") == 0, 1.0).otherwise(0.0)).alias("_r")))
     total_r = r.agg(F.sum("_r")).first()[0] or 0.0
     if total_r == 0:
         return out

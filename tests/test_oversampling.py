@@ -68,6 +68,19 @@ def test_adasyn_favours_minority_among_majority(spark):
     assert syn.where(F.col("claim_amount") >= 5000.0).count() == 0
 
 
+def test_adasyn_searches_neighbours_once(spark):
+    # What the search found is kept, so reading the result does not search again.
+    out = nb.adasyn(_edge_points(spark), 0.3)
+    assert "MapInPandas" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_queries_may_bring_their_coordinates(spark):
+    points = _edge_points(spark)
+    fraud = points.where("is_fraud = 1")
+    given, looked_up = nb.exact_neighbours(points, fraud), nb.exact_neighbours(points, fraud.select("claim_id"))
+    assert given.count() == 60 and given.exceptAll(looked_up).count() == 0
+
+
 def test_oversample_jobs_run(spark, small):
     s = ov.smote_oversample(spark, small)
     lab = features.current_claims(spark, small).where("is_fraud is not null")
